@@ -88,6 +88,9 @@ def sequence_orders(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
         F.col("lon").alias("wh_lon"),
     )
     known = orders.join(wh, "pickup_warehouse_id", "inner").withColumn("_bucket", minute_floor(F.col("created_at")))
+    # Stating the join keys' NOT NULL filter once keeps the counting and the
+    # numbering branch identical, so Spark reuses one shuffle for both.
+    known = known.filter(F.col("_bucket").isNotNull())
     counts = known.groupBy("pickup_warehouse_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("pickup_warehouse_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

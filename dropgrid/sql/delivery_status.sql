@@ -1,0 +1 @@
+SELECT order_id, expected_delivery_at, status_asof FROM (@vehicle_trips@)

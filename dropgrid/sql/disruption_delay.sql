@@ -1,0 +1,10 @@
+WITH t AS (
+  SELECT pickup_warehouse_id AS warehouse_id,
+         greatest(depot_prep_penalty_min + travel_min - base_travel_min, 0) AS delay_min,
+         prep_min + base_travel_min <= 45 AS undisturbed_ok,
+         total_prep_min + travel_min <= 45 AS sla_met
+  FROM (@vehicle_trips@)
+)
+SELECT warehouse_id, count(*) AS trips, count(*) FILTER (WHERE delay_min > 0) AS delayed_trips,
+       CAST(sum(delay_min) AS BIGINT) AS delay_minutes, count(*) FILTER (WHERE NOT sla_met AND undisturbed_ok) AS sla_lost
+FROM t GROUP BY 1

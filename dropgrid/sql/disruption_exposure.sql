@@ -1,0 +1,11 @@
+WITH t AS (@vehicle_trips@),
+a AS (SELECT * FROM (@active_impacts@) WHERE event_type IN ('depot_down', 'weather_slowdown', 'route_closed')),
+m AS (
+  SELECT a.event_id, a.event_type, a.severity, t.order_id, t.items
+  FROM a LEFT JOIN t ON
+       (a.event_type = 'depot_down' AND t.pickup_warehouse_id = a.affected_warehouse_id)
+    OR (a.event_type = 'weather_slowdown' AND (a.affected_warehouse_id IS NULL OR t.pickup_warehouse_id = a.affected_warehouse_id))
+    OR (a.event_type = 'route_closed' AND list_contains(a.affected_cells, t.dropoff_cell_id))
+)
+SELECT event_id, event_type, severity, count(order_id) AS matched_trips, CAST(COALESCE(sum(items), 0) AS BIGINT) AS matched_items
+FROM m GROUP BY 1, 2, 3

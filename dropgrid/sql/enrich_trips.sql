@@ -1,0 +1,2 @@
+SELECT order_id, pickup_warehouse_id, dropoff_cell_id, vehicle_id, x, y, wh_lat, wh_lon, base_speed_kmh
+FROM (@vehicle_trips@)

@@ -1,0 +1,4 @@
+SELECT order_id, pickup_warehouse_id, dropoff_cell_id, items, created_at, promised_at, total_prep_min,
+       trip_start_at, travel_min, expected_delivery_at, status_asof,
+       expected_delivery_at - created_at <= INTERVAL 45 MINUTE AS sla_met
+FROM (@vehicle_trips@)

@@ -1,0 +1,37 @@
+WITH ev AS (@stage_disruptions@),
+fo AS (@order_sla@),
+r AS (
+  SELECT 'unique' AS test, 'warehouses' AS relation, 'warehouse_id' AS column_name,
+         (SELECT count(*) FROM (SELECT warehouse_id FROM warehouses WHERE warehouse_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null', 'warehouses', 'warehouse_id', (SELECT count(*) FROM warehouses WHERE warehouse_id IS NULL)
+  UNION ALL SELECT 'unique', 'vehicles', 'vehicle_id',
+         (SELECT count(*) FROM (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null', 'vehicles', 'vehicle_id', (SELECT count(*) FROM vehicles WHERE vehicle_id IS NULL)
+  UNION ALL SELECT 'unique', 'grid_cells', 'cell_id',
+         (SELECT count(*) FROM (SELECT cell_id FROM grid_cells WHERE cell_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null', 'grid_cells', 'cell_id', (SELECT count(*) FROM grid_cells WHERE cell_id IS NULL)
+  UNION ALL SELECT 'unique', 'delivery_orders', 'order_id',
+         (SELECT count(*) FROM (SELECT order_id FROM delivery_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null', 'delivery_orders', 'order_id', (SELECT count(*) FROM delivery_orders WHERE order_id IS NULL)
+  UNION ALL SELECT 'unique', 'disruptions', 'event_id',
+         (SELECT count(*) FROM (SELECT event_id FROM ev WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null', 'disruptions', 'event_id', (SELECT count(*) FROM ev WHERE event_id IS NULL)
+  UNION ALL SELECT 'unique', 'order_sla', 'order_id',
+         (SELECT count(*) FROM (SELECT order_id FROM fo WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null', 'order_sla', 'order_id', (SELECT count(*) FROM fo WHERE order_id IS NULL)
+  UNION ALL SELECT 'not_null', 'vehicles', 'warehouse_id', (SELECT count(*) FROM vehicles WHERE warehouse_id IS NULL)
+  UNION ALL SELECT 'not_null', 'delivery_orders', 'pickup_warehouse_id',
+         (SELECT count(*) FROM delivery_orders WHERE pickup_warehouse_id IS NULL)
+  UNION ALL SELECT 'not_null', 'delivery_orders', 'dropoff_cell_id',
+         (SELECT count(*) FROM delivery_orders WHERE dropoff_cell_id IS NULL)
+  UNION ALL SELECT 'relationships', 'vehicles', 'warehouse_id',
+         (SELECT count(*) FROM vehicles v WHERE v.warehouse_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM warehouses w WHERE w.warehouse_id = v.warehouse_id))
+  UNION ALL SELECT 'relationships', 'delivery_orders', 'pickup_warehouse_id',
+         (SELECT count(*) FROM delivery_orders o WHERE o.pickup_warehouse_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM warehouses w WHERE w.warehouse_id = o.pickup_warehouse_id))
+  UNION ALL SELECT 'relationships', 'delivery_orders', 'dropoff_cell_id',
+         (SELECT count(*) FROM delivery_orders o WHERE o.dropoff_cell_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM grid_cells g WHERE g.cell_id = o.dropoff_cell_id))
+)
+SELECT test, relation, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r

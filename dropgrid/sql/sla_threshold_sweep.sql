@@ -1,0 +1,9 @@
+WITH t AS (SELECT pickup_warehouse_id AS warehouse_id, total_prep_min + travel_min AS dur FROM (@vehicle_trips@)),
+s AS (
+  SELECT t.warehouse_id, th.threshold_min, count(*) AS trips, count(*) FILTER (WHERE t.dur <= th.threshold_min) AS met
+  FROM t, (VALUES (30), (45), (60)) th(threshold_min)
+  GROUP BY 1, 2
+)
+SELECT warehouse_id, CAST(threshold_min AS INTEGER) AS threshold_min, trips, met,
+       CAST(CAST((2 * met * 10000 + trips) // (2 * trips) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) AS sla_rate
+FROM s

@@ -1,0 +1 @@
+SELECT order_id, dist_km, base_travel_min FROM (@vehicle_trips@)

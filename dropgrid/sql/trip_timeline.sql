@@ -1,0 +1 @@
+SELECT order_id, total_prep_min, trip_start_at, travel_min, expected_delivery_at FROM (@vehicle_trips@)

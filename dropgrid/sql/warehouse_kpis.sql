@@ -1,0 +1,5 @@
+SELECT s.warehouse_id, s.prep_min_avg, s.route_min_avg, s.sla_rate, s.pending_items, c.nominal_capacity,
+       CASE WHEN c.nominal_capacity = 0 THEN NULL ELSE
+         CAST(CAST((2 * s.pending_items * 10000 + c.nominal_capacity) // (2 * c.nominal_capacity) AS DECIMAL(38,0))
+              * 0.0001 AS DECIMAL(18,4)) END AS utilization
+FROM (@warehouse_service@) s JOIN (@fleet_capacity@) c ON c.warehouse_id = s.warehouse_id
