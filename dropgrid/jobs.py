@@ -17,8 +17,11 @@ from dropgrid.operators import disruptions as D
 from dropgrid.operators import forecast as FC
 from dropgrid.operators import kpis as K
 from dropgrid.operators import quality as Q
+from dropgrid.operators import reports as R
 from dropgrid.operators import staging as S
 from dropgrid.operators import trips as TR
+from dropgrid.plans import forecast_history as FH
+from dropgrid.plans import history as H
 from dropgrid.sources.tables import load_tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -369,3 +372,104 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         ("relationships", "delivery_orders", "dropoff_cell_id", Q.count_orphans(orders, "dropoff_cell_id", grid, "cell_id"))
     )
     return Q.rule_rows(spark, rules)
+
+
+# Reports over trips ------------------------------------------------------
+
+
+def sla_threshold_sweep(spark: SparkSession, folder: str, as_of=AS_OF, thresholds=(30, 45, 60)) -> DataFrame:
+    """SLA rate per warehouse under several service-level thresholds."""
+    return R.sla_threshold_sweep(vehicle_trips(spark, folder, as_of), thresholds)
+
+
+def disruption_exposure(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Trips and items each active, effective disruption touches."""
+    t = load_tables(spark, folder)
+    return R.disruption_exposure(vehicle_trips(spark, folder, as_of), D.disruption_impacts(_disruptions(t), as_of))
+
+
+def disruption_delay(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Delay and SLA misses the active disruptions cause, per warehouse."""
+    return R.disruption_delay(vehicle_trips(spark, folder, as_of))
+
+
+def approx_delivery_quantiles(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Approximate p50, p90 and p99 of minutes from order to delivery per warehouse."""
+    return R.approx_delivery_quantiles(vehicle_trips(spark, folder, as_of))
+
+
+def approx_distinct_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct drop-off cells per warehouse and day."""
+    return R.approx_distinct_cells(S.distinct_orders(load_tables(spark, folder).delivery_orders))
+
+
+# Many instants -------------------------------------------------------------
+
+
+def _dispatched(t) -> DataFrame:
+    return TR.dispatched_trips(t.delivery_orders, t.warehouses, t.grid_cells, t.vehicles)
+
+
+def active_disruptions_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock tick and event type, the number of disruptions in force."""
+    t = load_tables(spark, folder)
+    return H.active_disruption_counts(_disruptions(t), t.clock_ticks)
+
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse KPIs at every clock tick, in one job."""
+    t = load_tables(spark, folder)
+    terms = H.clock_terms(_dispatched(t), _disruptions(t), t.clock_ticks, ["pickup_warehouse_id"])
+    return H.warehouse_kpis_at(terms, K.fleet_capacity(t.vehicles))
+
+
+def vehicle_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle KPIs at every clock tick, in one job."""
+    t = load_tables(spark, folder)
+    terms = H.clock_terms(_dispatched(t), _disruptions(t), t.clock_ticks, ["vehicle_id", "pickup_warehouse_id"], None)
+    return H.vehicle_kpis_at(terms)
+
+
+def clock_replay(spark: SparkSession, folder: str, as_of=AS_OF, steps: int = 48, step_minutes: int = 30) -> DataFrame:
+    """Moves the clock in steps from `as_of` and records forecast and trip counts at each."""
+    t = load_tables(spark, folder)
+    instants = H.clock_steps(spark, as_of, steps, step_minutes)
+    terms = H.clock_terms(_dispatched(t), _disruptions(t), instants, ["pickup_warehouse_id"])
+    trips = terms.groupBy("tick_id").agg(
+        F.sum("en_route").cast("bigint").alias("in_progress_trips"), F.sum("met").cast("bigint").alias("sla_met_trips")
+    )
+    spine = FH.spine_at(t.warehouses, instants)
+    prev = F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(step_minutes))
+    rows = spine.groupBy("tick_id", "as_of").agg(
+        F.count(F.lit(1)).alias("forecast_rows"),
+        F.when(F.col("tick_id") > 0, F.count_if(F.col("ts") > prev)).alias("rows_after_previous"),
+    )
+    out = rows.join(trips, "tick_id", "left")
+    return out.select(
+        F.col("tick_id").cast("int").alias("step"),
+        "as_of",
+        "forecast_rows",
+        F.col("rows_after_previous").cast("bigint"),
+        F.coalesce("in_progress_trips", F.lit(0)).cast("bigint").alias("in_progress_trips"),
+        F.coalesce("sla_met_trips", F.lit(0)).cast("bigint").alias("sla_met_trips"),
+    )
+
+
+def forecast_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The 60-minute demand forecast as issued at every clock tick."""
+    t = load_tables(spark, folder)
+    fc = FH.forecast_at(t.warehouses, t.delivery_orders, t.clock_ticks)
+    return fc.select("tick_id", "ts", "warehouse_id", "forecast_orders_per_min", "cum_forecast")
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tick's next-hour forecast total against the orders that arrived."""
+    t = load_tables(spark, folder)
+    return FH.forecast_backtest(t.warehouses, t.delivery_orders, t.clock_ticks)
+
+
+def fit_forecast_alpha(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse, the blend weight that best fits per-minute orders over the hourly ticks."""
+    t = load_tables(spark, folder)
+    hourly = t.clock_ticks.filter(F.col("label") == "hourly")
+    return FH.fit_alpha(t.warehouses, t.delivery_orders, hourly)

@@ -1,0 +1,17 @@
+WITH instants AS (
+  SELECT k AS tick_id, TIMESTAMP '2025-01-01 09:00:00' + to_minutes(CAST(k * 30 AS BIGINT)) AS as_of
+  FROM range(0, 49) r(k)
+),
+t AS (
+  SELECT tick_id, count(*) FILTER (WHERE under_way) AS ip, count(*) FILTER (WHERE sla_met) AS sm
+  FROM (@trips_at_ticks@) GROUP BY 1
+),
+f AS (
+  SELECT i.tick_id, count(*) AS fr,
+         count(*) FILTER (WHERE i.as_of + to_minutes(k.k) > i.as_of - INTERVAL 30 MINUTE) AS rap
+  FROM instants i, warehouses w, range(1, 61) k(k) GROUP BY 1
+)
+SELECT CAST(i.tick_id AS INTEGER) AS step, i.as_of, f.fr AS forecast_rows,
+       CASE WHEN i.tick_id = 0 THEN NULL ELSE f.rap END AS rows_after_previous,
+       COALESCE(t.ip, 0) AS in_progress_trips, COALESCE(t.sm, 0) AS sla_met_trips
+FROM instants i JOIN f USING (tick_id) LEFT JOIN t USING (tick_id)

@@ -1,0 +1,41 @@
+-- Trips of every instant in `instants` (tick_id, as_of), which the including query defines.
+WITH imp AS (
+  SELECT event_id, event_type, affected_warehouse_id, affected_cells, starts_at, ends_at,
+         weather_multiplier, route_penalty_min, depot_prep_penalty_min
+  FROM (@disruption_impacts@)
+),
+act AS (
+  SELECT c.tick_id, i.* FROM instants c JOIN imp i ON i.starts_at <= c.as_of AND c.as_of <= i.ends_at
+),
+depot AS (
+  SELECT tick_id, affected_warehouse_id AS w, max(depot_prep_penalty_min) AS d FROM act
+  WHERE event_type = 'depot_down' AND affected_warehouse_id IS NOT NULL GROUP BY 1, 2
+),
+wl AS (
+  SELECT tick_id, affected_warehouse_id AS w, max(weather_multiplier) AS m FROM act
+  WHERE event_type = 'weather_slowdown' AND affected_warehouse_id IS NOT NULL GROUP BY 1, 2
+),
+wg AS (
+  SELECT tick_id, max(weather_multiplier) AS m FROM act
+  WHERE event_type = 'weather_slowdown' AND affected_warehouse_id IS NULL GROUP BY 1
+),
+rt AS (
+  SELECT tick_id, cell, max(route_penalty_min) AS r
+  FROM (SELECT tick_id, unnest(affected_cells) AS cell, route_penalty_min FROM act WHERE event_type = 'route_closed')
+  WHERE cell IS NOT NULL GROUP BY 1, 2
+),
+tt AS (
+  SELECT c.tick_id, c.as_of, b.*, COALESCE(dp.d, 0) AS dd,
+         greatest(1.00, COALESCE(wl.m, 1.00), COALESCE(wg.m, 1.00)) AS mm, COALESCE(rt.r, 0) AS rr
+  FROM instants c CROSS JOIN (@dispatched_trips@) b
+  LEFT JOIN depot dp ON dp.tick_id = c.tick_id AND dp.w = b.pickup_warehouse_id
+  LEFT JOIN wl ON wl.tick_id = c.tick_id AND wl.w = b.pickup_warehouse_id
+  LEFT JOIN wg ON wg.tick_id = c.tick_id
+  LEFT JOIN rt ON rt.tick_id = c.tick_id AND rt.cell = b.dropoff_cell_id
+),
+tl AS (
+  SELECT *, prep_min + dd AS total_prep_min, CAST(ceil(base_travel_min * mm) AS INTEGER) + rr AS travel_min FROM tt
+)
+SELECT *, created_at + to_minutes(total_prep_min + travel_min) > as_of AS under_way,
+       total_prep_min + travel_min <= 45 AS sla_met
+FROM tl

@@ -1,0 +1,11 @@
+WITH instants AS (SELECT tick_id, as_of FROM clock_ticks),
+s AS (
+  SELECT tick_id, as_of, vehicle_id, pickup_warehouse_id AS warehouse_id, count(*) AS n,
+         sum(travel_min) AS st, sum(total_prep_min) AS sp, count(*) FILTER (WHERE under_way) AS er
+  FROM (@trips_at_ticks@) GROUP BY 1, 2, 3, 4
+)
+SELECT tick_id, as_of, vehicle_id, warehouse_id,
+       CAST(CAST(sign(st) * ((2 * abs(st) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_route_min,
+       CAST(CAST(sign(sp) * ((2 * abs(sp) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_prep_min,
+       CAST(CAST((2 * er * 10000 + n) // (2 * n) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) AS share_en_route
+FROM s

@@ -48,6 +48,19 @@ CHECKED = [
     "check_constraints",
     "check_not_empty",
     "quality_report",
+    "sla_threshold_sweep",
+    "disruption_exposure",
+    "disruption_delay",
+    "active_disruptions_history",
+]
+
+HISTORY = [
+    "kpi_history",
+    "vehicle_kpi_history",
+    "clock_replay",
+    "forecast_history",
+    "forecast_backtest",
+    "fit_forecast_alpha",
 ]
 
 
@@ -61,3 +74,9 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, odd, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", HISTORY)
+def test_history_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, sf001, reference_sql(name))
