@@ -22,6 +22,9 @@ from dropgrid.operators import staging as S
 from dropgrid.operators import trips as TR
 from dropgrid.plans import forecast_history as FH
 from dropgrid.plans import history as H
+from dropgrid.plans import marts as MT
+from dropgrid.sources import csv_lines as CSV
+from dropgrid.sources import store as ST
 from dropgrid.sources.tables import load_tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -473,3 +476,94 @@ def fit_forecast_alpha(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     hourly = t.clock_ticks.filter(F.col("label") == "hourly")
     return FH.fit_alpha(t.warehouses, t.delivery_orders, hourly)
+
+
+# Sources and sinks ---------------------------------------------------------
+
+
+class MalformedCsv(ValueError):
+    """A dropped CSV file has a line that does not parse under its layout."""
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order table under its declared schema, rows unchanged."""
+    return load_tables(spark, folder).delivery_orders
+
+
+def _drop_lines(t) -> DataFrame:
+    return t.csv_drop_lines.distinct()
+
+
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parses every dropped orders.csv by position; any malformed line fails the read.
+
+    The error names the first malformed file and line. One small aggregate
+    finds it before any row is returned.
+    """
+    lines = CSV.data_lines(_drop_lines(load_tables(spark, folder)), "orders.csv")
+    parsed = CSV.parse_lines(lines, CSV.ORDERS_LAYOUT)
+    first_bad = parsed.filter(~F.col("accepted")).select(F.min(F.struct("file_name", "line_no", "reason")).alias("b")).first()
+    if first_bad is not None and first_bad.b is not None:
+        b = first_bad.b
+        raise MalformedCsv(f"{b.file_name} line {b.line_no}: {b.reason}")
+    return parsed.select("file_name", "line_no", *[f.name for f in CSV.ORDERS_LAYOUT])
+
+
+def replace_table(spark: SparkSession, folder: str, target: str = "delivery_raw.delivery_orders") -> DataFrame:
+    """Full refresh of `target` with every row of delivery_orders; one report row."""
+    rows = ST.replace_table(load_tables(spark, folder).delivery_orders, target)
+    return spark.createDataFrame([(target, rows)], "target string, rows_written bigint")
+
+
+def csv_drop_load(spark: SparkSession, folder: str, namespace: str = "delivery_drops") -> DataFrame:
+    """Loads each dropped file into its target table, all or nothing per file.
+
+    Files are taken in folder order; an accepted file replaces its target
+    table, a rejected one leaves it untouched. Returns one row per file.
+    """
+    lines = _drop_lines(load_tables(spark, folder))
+    report = CSV.file_report(lines)
+    parsed = CSV.parse_drop(lines)
+    files = report.select("file_name", "target", "accepted").collect()
+    for target, layout in ((tg, lay) for tg, lay in CSV.LAYOUTS.values()):
+        accepted = sorted(f.file_name for f in files if f.target == target and f.accepted)
+        for file_name in accepted:
+            rows = parsed[target].filter(F.col("file_name") == file_name).select(*[f.name for f in layout])
+            ST.replace_table(rows, f"{namespace}.{target}")
+    return report
+
+
+def csv_quarantine_load(spark: SparkSession, folder: str, namespace: str = "delivery_lines") -> DataFrame:
+    """Loads dropped files line by line: valid lines to their table, the rest to quarantine.
+
+    Both tables are partitioned by drop folder and each load replaces only
+    its folder's partition, so loading a folder twice gives the same tables.
+    Returns one row per data line with accepted and reason.
+    """
+    lines = _drop_lines(load_tables(spark, folder))
+    folder_col = CSV.folder_of(F.col("file_name")).alias("drop_folder")
+    for target, part in CSV.parse_drop(lines).items():
+        layout = CSV.LAYOUTS["orders.csv" if target == "delivery_orders" else "events.csv"][1]
+        good = part.filter("accepted").select(*[f.name for f in layout], "file_name", "line_no", folder_col)
+        ST.overwrite_partitions(good, f"{namespace}.{target}", ["drop_folder"])
+    report = CSV.line_report(lines)
+    rejected = report.filter(~F.col("accepted")).join(lines, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "line", "reason", folder_col
+    )
+    ST.overwrite_partitions(rejected, f"{namespace}.quarantine", ["drop_folder"])
+    return report
+
+
+def publish_views(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Registers the five staging and six mart relations as views by name."""
+    return MT.publish_views(spark, load_tables(spark, folder), as_of)
+
+
+def snapshot_marts(spark: SparkSession, folder: str, as_of=AS_OF, namespace: str = "delivery_marts") -> DataFrame:
+    """Writes the six marts at `as_of` as tables and reports their row counts."""
+    return MT.snapshot_marts(spark, load_tables(spark, folder), as_of, namespace)
+
+
+def smoke_checks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """The deployment smoke test; raises if a check fails."""
+    return MT.smoke_checks(spark, load_tables(spark, folder), as_of)
