@@ -19,6 +19,7 @@ __all__ = [
     "band_weight",
     "depot_penalty_expr",
     "exact_mean",
+    "event_time",
     "exact_ratio",
     "minute_floor",
     "minute_of_day",
@@ -135,3 +136,14 @@ def depot_penalty_expr(event_type: Column, severity: Column) -> Column:
     """
     pen = _severity_case(severity, config.DEPOT_PENALTY_MIN, None, "int")
     return F.when(event_type == F.lit(config.DEPOT_DOWN), pen).otherwise(F.lit(0))
+
+
+def event_time(ts: Column) -> Column:
+    """An NTZ timestamp as a zoned TIMESTAMP with the same wall clock read as UTC.
+
+    Streaming watermarks need a zoned timestamp; reading the wall clock as
+    UTC keeps the conversion independent of the session time zone, so no
+    daylight-saving gap or overlap can reorder events.
+    """
+    sec = F.extract(F.lit("SECOND"), ts)
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), sec, F.lit("UTC"))

@@ -26,6 +26,9 @@ from dropgrid.plans import marts as MT
 from dropgrid.sources import csv_lines as CSV
 from dropgrid.sources import store as ST
 from dropgrid.sources.tables import load_tables
+from dropgrid.streaming import common as LV
+from dropgrid.streaming import orders as SO
+from dropgrid.streaming import reports as SR
 
 AS_OF = config.DEFAULT_AS_OF
 
@@ -567,3 +570,48 @@ def snapshot_marts(spark: SparkSession, folder: str, as_of=AS_OF, namespace: str
 def smoke_checks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """The deployment smoke test; raises if a check fails."""
     return MT.smoke_checks(spark, load_tables(spark, folder), as_of)
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, job: str, source: str) -> str:
+    return LV.state_root(spark, job, source)
+
+
+def stream_orders_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per warehouse and minute, maintained as orders stream in."""
+    t = load_tables(spark, folder)
+    source = t.path("delivery_orders")
+    return SO.run_orders_per_minute(spark, source, _stream_root(spark, "orders_per_minute", source))
+
+
+def stream_order_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams orders through validation; reports repeated and problem orders."""
+    t = load_tables(spark, folder)
+    source = t.path("delivery_orders")
+    root = _stream_root(spark, "order_validation", source)
+    return SO.run_order_validation(spark, source, t.warehouses, t.grid_cells, root)
+
+
+def stream_warehouse_kpis(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """The warehouse KPI report kept current while orders stream in."""
+    t = load_tables(spark, folder)
+    source = t.path("delivery_orders")
+    root = _stream_root(spark, f"warehouse_kpis_{str(as_of).replace(' ', 'T').replace(':', '')}", source)
+    dims = (t.warehouses, t.grid_cells, t.vehicles, t.disruptions, t.legacy_disruptions)
+    return SR.run_warehouse_kpis(spark, source, dims, root, as_of)
+
+
+def stream_csv_drops(spark: SparkSession, folder: str, namespace: str = "delivery_stream") -> DataFrame:
+    """Loads each CSV drop once as it arrives; one row per file."""
+    t = load_tables(spark, folder)
+    source = t.path("csv_drop_lines")
+    return SR.run_csv_drops(spark, source, _stream_root(spark, "csv_drops", source), namespace)
+
+
+def stream_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The 60-minute forecast re-issued as orders stream in, at the stream's clock."""
+    t = load_tables(spark, folder)
+    source = t.path("delivery_orders")
+    return SR.run_demand_forecast(spark, source, t.warehouses, _stream_root(spark, "demand_forecast", source))
