@@ -22,6 +22,7 @@ from dropgrid.operators import staging as S
 from dropgrid.operators import trips as TR
 from dropgrid.plans import forecast_history as FH
 from dropgrid.plans import history as H
+from dropgrid.plans import learned_forecast as LF
 from dropgrid.plans import marts as MT
 from dropgrid.sources import csv_lines as CSV
 from dropgrid.sources import store as ST
@@ -615,3 +616,13 @@ def stream_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     source = t.path("delivery_orders")
     return SR.run_demand_forecast(spark, source, t.warehouses, _stream_root(spark, "demand_forecast", source))
+
+
+def learned_demand_forecast(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """A Poisson model of orders per warehouse and minute, trained on history before
+    `as_of`, forecasting the 60 minutes after it."""
+    t = load_tables(spark, folder)
+    model = LF.fit(t.warehouses, t.delivery_orders, t.clock_ticks, as_of)
+    instant = spark.range(1).select(F.lit(0).cast("bigint").alias("tick_id"), as_of_literal(as_of).alias("as_of"))
+    fc = LF.forecast(model, t.warehouses, t.delivery_orders, instant)
+    return fc.select("ts", "warehouse_id", "forecast_orders_per_min", "cum_forecast")
