@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dropgrid import config
 from dropgrid.functions import as_of_literal, band_weight, prep_minutes_expr
+from dropgrid.operators import dimensions as DIM
 from dropgrid.operators import disruptions as D
 from dropgrid.operators import forecast as FC
 from dropgrid.operators import kpis as K
@@ -78,15 +79,7 @@ def fleet_roster(
     speed_kmh: int = config.FLEET_SPEED_KMH,
 ) -> DataFrame:
     """A standard fleet: `size` identical active vehicles per warehouse."""
-    wh = load_tables(spark, folder).warehouses.select("warehouse_id")
-    slots = wh.select("warehouse_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("_slot"))
-    return slots.select(
-        ((F.col("warehouse_id") - 1) * size + F.col("_slot")).cast("bigint").alias("vehicle_id"),
-        "warehouse_id",
-        F.lit(capacity).cast("int").alias("capacity"),
-        F.lit(speed_kmh).cast("int").alias("base_speed_kmh"),
-        F.lit("active").alias("status"),
-    )
+    return DIM.fleet_roster(load_tables(spark, folder).warehouses, size, capacity, speed_kmh)
 
 
 def demand_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,8 +478,7 @@ def fit_forecast_alpha(spark: SparkSession, folder: str) -> DataFrame:
 # Sources and sinks ---------------------------------------------------------
 
 
-class MalformedCsv(ValueError):
-    """A dropped CSV file has a line that does not parse under its layout."""
+MalformedCsv = CSV.MalformedCsv
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
