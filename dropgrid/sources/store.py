@@ -56,7 +56,7 @@ def replace_table(df: DataFrame, target: str, location: str | None = None, parti
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{version}'")
         spark.catalog.refreshTable(target)
     else:
-        spark.catalog.createTable(target, path=version, source="parquet")
+        spark.catalog.createTable(target, path=version, source="parquet", schema=df.schema)
     if partition_by:
         spark.catalog.recoverPartitions(target)
     return spark.read.parquet(version).count()
@@ -78,6 +78,9 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], lo
         .parquet(root)
     )
     if not spark.catalog.tableExists(target):
-        spark.catalog.createTable(target, path=root, source="parquet")
+        # Declared rather than inferred: an empty first load writes no file.
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"CREATE TABLE {target} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{root}'")
     spark.catalog.recoverPartitions(target)
     spark.catalog.refreshTable(target)
