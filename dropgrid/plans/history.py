@@ -35,6 +35,7 @@ from dropgrid import config
 from dropgrid.functions import add_minutes, exact_mean, exact_ratio
 from dropgrid.operators.disruptions import Effects, reduce_effects, with_impacts
 from dropgrid.plans.instants import hour_key, instant_keys, join_instants_in_range
+from dropgrid.session import materialize
 
 # Every value the clock-dependent terms can take, from the impact tables.
 MULTIPLIERS = sorted({config.WEATHER_NEUTRAL, *config.WEATHER_MULTIPLIER.values()})
@@ -135,9 +136,9 @@ def clock_terms(
     """
     keys = list(keys)
     fx = instant_effects(disruptions, instants)
-    trips = dispatched.select(
-        *{*keys, "pickup_warehouse_id", "dropoff_cell_id", "items", "created_at", "prep_min", "base_travel_min"}
-    )
+    cols = dict.fromkeys([*keys, "pickup_warehouse_id", "dropoff_cell_id", "items", "created_at", "prep_min", "base_travel_min"])
+    # Five branches below read the trips; store them once instead of re-running dispatch.
+    trips = materialize(dispatched.select(*cols))
     n_k = len(thresholds(sla_minutes)) if sla_minutes is not None else 0
     ks = thresholds(sla_minutes) if sla_minutes is not None else []
 

@@ -42,3 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Writes `df` to the shared checkpoint folder and returns a DataFrame reading it.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the stored rows instead of recomputing them, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -186,6 +187,17 @@ class Tables:
         return self.table("csv_drop_lines")
 
 
-def load_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of `folder`, read lazily under their declared schemas."""
-    return Tables(spark, folder)
+_OPENED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def load_tables(spark: SparkSession, folder: str, refresh: bool = False) -> Tables:
+    """The tables of `folder`, read lazily under their declared schemas.
+
+    Within one session the same folder gives the same handles, so each
+    table's footer is checked once however many jobs use it; pass
+    refresh=True after the folder's files were replaced.
+    """
+    opened = _OPENED.setdefault(spark, {})
+    if refresh or folder not in opened:
+        opened[folder] = Tables(spark, folder)
+    return opened[folder]
