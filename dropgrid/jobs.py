@@ -84,13 +84,13 @@ def fleet_roster(
 
 def demand_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct order with the day-part demand weight of its creation hour."""
-    orders = S.distinct_orders(load_tables(spark, folder).delivery_orders)
+    orders = S.distinct_orders(load_tables(spark, folder).delivery_orders, ["created_at"])
     return orders.select("order_id", "created_at", band_weight(F.col("created_at")).alias("band_weight"))
 
 
 def orders_by_demand_band(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per pickup warehouse and demand band, with the band's share of the warehouse."""
-    bands = S.distinct_orders(load_tables(spark, folder).delivery_orders).select(
+    bands = S.distinct_orders(load_tables(spark, folder).delivery_orders, ["pickup_warehouse_id", "created_at"]).select(
         F.col("pickup_warehouse_id").alias("warehouse_id"), band_weight(F.col("created_at")).alias("band_weight")
     )
     counts = bands.groupBy("warehouse_id", "band_weight").agg(F.count(F.lit(1)).alias("orders"))
@@ -116,32 +116,32 @@ def disruption_impacts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
 def depot_penalty(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Per distinct order, the largest active depot penalty at its warehouse."""
     t = load_tables(spark, folder)
-    return D.depot_penalty(S.distinct_orders(t.delivery_orders), _disruptions(t), as_of)
+    return D.depot_penalty(S.distinct_orders(t.delivery_orders, ["pickup_warehouse_id"]), _disruptions(t), as_of)
 
 
 def weather_factor(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Per distinct order, the active weather multiplier, never below 1."""
     t = load_tables(spark, folder)
-    return D.weather_factor(S.distinct_orders(t.delivery_orders), _disruptions(t), as_of)
+    return D.weather_factor(S.distinct_orders(t.delivery_orders, ["pickup_warehouse_id"]), _disruptions(t), as_of)
 
 
 def route_penalty(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Per distinct order, the largest active closure penalty on its drop-off cell."""
     t = load_tables(spark, folder)
-    return D.route_penalty(S.distinct_orders(t.delivery_orders), _disruptions(t), as_of)
+    return D.route_penalty(S.distinct_orders(t.delivery_orders, ["dropoff_cell_id"]), _disruptions(t), as_of)
 
 
 def apply_disruptions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Per distinct order, all three disruption effects at `as_of`."""
     t = load_tables(spark, folder)
-    return D.apply_disruptions(S.distinct_orders(t.delivery_orders), _disruptions(t), as_of)
+    return D.apply_disruptions(S.distinct_orders(t.delivery_orders, ["pickup_warehouse_id", "dropoff_cell_id"]), _disruptions(t), as_of)
 
 
 # Dispatch and trips -------------------------------------------------------
 
 
 def _sequenced(t) -> DataFrame:
-    return TR.sequence_orders(S.distinct_orders(t.delivery_orders), S.stage_warehouses(t.warehouses))
+    return TR.sequence_orders(S.distinct_orders(t.delivery_orders, TR.DISPATCH_COLUMNS), S.stage_warehouses(t.warehouses))
 
 
 def sequence_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,7 @@ def minute_spine(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 def orders_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Order count per pickup warehouse and calendar minute."""
-    return FC.orders_per_minute(S.distinct_orders(load_tables(spark, folder).delivery_orders))
+    return FC.orders_per_minute(S.distinct_orders(load_tables(spark, folder).delivery_orders, ["pickup_warehouse_id", "created_at"]))
 
 
 def recent_rate(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -400,7 +400,7 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str, as_of=AS_OF) ->
 
 def approx_distinct_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct drop-off cells per warehouse and day."""
-    return R.approx_distinct_cells(S.distinct_orders(load_tables(spark, folder).delivery_orders))
+    return R.approx_distinct_cells(S.distinct_orders(load_tables(spark, folder).delivery_orders, ["pickup_warehouse_id", "created_at", "dropoff_cell_id"]))
 
 
 # Many instants -------------------------------------------------------------

@@ -66,7 +66,7 @@ def lookback_orders(orders: DataFrame, as_of, lookback: int = config.FORECAST_LO
 def window_buckets(orders: DataFrame, as_of, lookback: int = config.FORECAST_LOOKBACK_MIN) -> DataFrame:
     """Non-empty (warehouse, minute) buckets whose start m has as_of - lookback <= m < as_of."""
     t = as_of_literal(as_of)
-    per_min = orders_per_minute(distinct_orders(lookback_orders(orders, as_of, lookback)))
+    per_min = orders_per_minute(distinct_orders(lookback_orders(orders, as_of, lookback), ["pickup_warehouse_id", "created_at"]))
     return per_min.filter((F.col("ts_min") >= add_minutes(t, F.lit(-lookback))) & (F.col("ts_min") < t))
 
 
@@ -109,7 +109,7 @@ def mean_minute_profile(orders: DataFrame, minutes: list[int] | None = None) ->
 
     The number of days counts the distinct dates of all orders.
     """
-    distinct = distinct_orders(orders)
+    distinct = distinct_orders(orders, ["pickup_warehouse_id", "created_at"])
     days = distinct.select(F.count_distinct(F.to_date("created_at"))).scalar()
     mod = minute_of_day(F.col("created_at"))
     df = distinct.select(F.col("pickup_warehouse_id").alias("warehouse_id"), mod.alias("minute_of_day"))

@@ -85,13 +85,18 @@ def stage_disruptions(disruptions: DataFrame, legacy: DataFrame | None = None) -
     return canonical.unionByName(legacy_to_canonical(legacy))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exact repeated rows counted once.
-
-    The map-side partial aggregation collapses copies before the shuffle, so
-    a row repeated very many times costs no more than its distinct rows.
+def distinct_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Orders with exact repeated rows counted once, projected to `columns`.
+
+    Order rows that share an order_id are copies of one another, so the
+    distinct rows of (order_id, any other columns) are exactly the distinct
+    orders projected to those columns. Naming only the columns a job needs
+    lets the Parquet scan read just those. order_id is always kept. The
+    map-side partial aggregation collapses copies before the shuffle, so a
+    row repeated very many times costs no more than its distinct rows.
     """
-    return orders.select(*ORDER_COLUMNS).distinct()
+    cols = ORDER_COLUMNS if columns is None else list(dict.fromkeys(["order_id", *columns]))
+    return orders.select(*cols).distinct()
 
 
 def distinct_disruptions(staged: DataFrame) -> DataFrame:

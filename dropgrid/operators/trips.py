@@ -52,6 +52,9 @@ TRIP_COLUMNS = [
     "status_asof",
 ]
 
+# Order columns the trip fact uses; status and delivered_at play no part.
+DISPATCH_COLUMNS = ["order_id", "created_at", "pickup_warehouse_id", "dropoff_cell_id", "items", "promised_at"]
+
 SLA_COLUMNS = [
     "order_id",
     "pickup_warehouse_id",
@@ -172,7 +175,7 @@ def dispatched_trips(
     relation depends on the clock, so it can be computed once and shared by
     many instants.
     """
-    seq = sequence_orders(distinct_orders(orders), stage_warehouses(warehouses))
+    seq = sequence_orders(distinct_orders(orders, DISPATCH_COLUMNS), stage_warehouses(warehouses))
     trips = enrich_trips(assign_vehicles(seq, fleet_size), stage_grid(grid), stage_vehicles(vehicles))
     return prep_minutes(travel_baseline(trips, min_per_km), signed)
 

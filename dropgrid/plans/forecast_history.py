@@ -36,7 +36,7 @@ def recent_rates_at(orders: DataFrame, instants: DataFrame, lookback: int = conf
     A bucket starting at m belongs to instant t when t - lookback <= m < t,
     that is m < t <= m + lookback. `orders` are raw orders.
     """
-    buckets = orders_per_minute(distinct_orders(orders))
+    buckets = orders_per_minute(distinct_orders(orders, ["pickup_warehouse_id", "created_at"]))
     hi = add_minutes(F.col("ts_min"), F.lit(lookback))
     paired = join_instants_in_range(buckets, F.col("ts_min"), hi, instants.select("tick_id", "as_of"), lo_inclusive=False)
     agg = paired.groupBy("tick_id", "warehouse_id").agg(
@@ -68,7 +68,9 @@ def arrivals_at(orders: DataFrame, instants: DataFrame, horizon: int = config.FO
     An order created at c falls in minute k of instant t when
     t + k minutes <= c < t + (k + 1) minutes, k = 1..horizon.
     """
-    o = distinct_orders(orders).select(F.col("pickup_warehouse_id").alias("warehouse_id"), "created_at")
+    o = distinct_orders(orders, ["pickup_warehouse_id", "created_at"]).select(
+        F.col("pickup_warehouse_id").alias("warehouse_id"), "created_at"
+    )
     lo = add_minutes(F.col("created_at"), F.lit(-(horizon + 1)))
     hi = add_minutes(F.col("created_at"), F.lit(-1))
     paired = join_instants_in_range(o, lo, hi, instants.select("tick_id", "as_of"), lo_inclusive=False)

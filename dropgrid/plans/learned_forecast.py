@@ -34,7 +34,7 @@ NUMERIC = ["log_recent", "log_base"]
 def day_profile(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mean orders per observed day at each (warehouse, minute of day), and per
     warehouse the mean orders per minute over the observed days."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, ["pickup_warehouse_id", "created_at"])
     days = o.select(F.count_distinct(F.to_date("created_at"))).scalar()
     counts = o.groupBy(
         F.col("pickup_warehouse_id").alias("warehouse_id"), minute_of_day(F.col("created_at")).alias("minute_of_day")
