@@ -345,33 +345,27 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     wh, veh, grid, orders = t.warehouses, t.vehicles, t.grid_cells, t.delivery_orders
     events = S.stage_disruptions(t.disruptions, t.legacy_disruptions)
-    facts = TR.order_sla(vehicle_trips(spark, folder))
-    keyed = [
-        ("warehouses", wh, "warehouse_id"),
-        ("vehicles", veh, "vehicle_id"),
-        ("grid_cells", grid, "cell_id"),
-        ("delivery_orders", orders, "order_id"),
-        ("disruptions", events, "event_id"),
-        ("order_sla", facts, "order_id"),
+    facts = TR.order_sla(vehicle_trips(spark, folder)).select("order_id")
+    parts = [
+        Q.table_rules(wh, "warehouses", ["warehouse_id"], ["warehouse_id"]),
+        Q.table_rules(
+            veh, "vehicles", ["vehicle_id"], ["vehicle_id", "warehouse_id"], [("warehouse_id", wh, "warehouse_id")]
+        ),
+        Q.table_rules(grid, "grid_cells", ["cell_id"], ["cell_id"]),
+        Q.table_rules(
+            orders,
+            "delivery_orders",
+            ["order_id"],
+            ["order_id", "pickup_warehouse_id", "dropoff_cell_id"],
+            [("pickup_warehouse_id", wh, "warehouse_id"), ("dropoff_cell_id", grid, "cell_id")],
+        ),
+        Q.table_rules(events, "disruptions", ["event_id"], ["event_id"]),
+        Q.table_rules(facts, "order_sla", ["order_id"], ["order_id"]),
     ]
-    rules = []
-    for rel, df, col in keyed:
-        rules.append(("unique", rel, col, Q.count_unique_failures(df, col)))
-        rules.append(("not_null", rel, col, df.select(F.count_if(F.col(col).isNull())).scalar()))
-    for rel, df, col in [
-        ("vehicles", veh, "warehouse_id"),
-        ("delivery_orders", orders, "pickup_warehouse_id"),
-        ("delivery_orders", orders, "dropoff_cell_id"),
-    ]:
-        rules.append(("not_null", rel, col, df.select(F.count_if(F.col(col).isNull())).scalar()))
-    rules.append(("relationships", "vehicles", "warehouse_id", Q.count_orphans(veh, "warehouse_id", wh, "warehouse_id")))
-    rules.append(
-        ("relationships", "delivery_orders", "pickup_warehouse_id", Q.count_orphans(orders, "pickup_warehouse_id", wh, "warehouse_id"))
-    )
-    rules.append(
-        ("relationships", "delivery_orders", "dropoff_cell_id", Q.count_orphans(orders, "dropoff_cell_id", grid, "cell_id"))
-    )
-    return Q.rule_rows(spark, rules)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # Reports over trips ------------------------------------------------------

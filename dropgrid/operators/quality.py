@@ -35,16 +35,6 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
     return orphans.groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
 
 
-def count_unique_failures(df: DataFrame, column: str) -> Column:
-    """Number of distinct non-null values occurring more than once, as a scalar."""
-    return check_unique(df, column).select(F.count(F.lit(1))).scalar()
-
-
-def count_orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> Column:
-    """Child rows with a non-null value absent from the parent, as a scalar."""
-    return check_relationship(child, column, parent, key).select(F.coalesce(F.sum("child_rows"), F.lit(0))).scalar()
-
-
 def check_constraints(df: DataFrame, primary_key: str, not_null: list[str]) -> DataFrame:
     """Primary-key and NOT NULL enforcement before a load, one row per constraint.
 
@@ -80,19 +70,38 @@ def check_not_empty(df: DataFrame, relation: str, predicate: Column | None = Non
     )
 
 
-def rule_rows(spark, rules: list[tuple[str, str, str, Column]]) -> DataFrame:
-    """One row per (test, relation, column_name, failures) with passed = failures == 0.
+def table_rules(
+    df: DataFrame,
+    relation: str,
+    unique: list[str] = (),
+    not_null: list[str] = (),
+    relationships: list[tuple[str, DataFrame, str]] = (),
+) -> DataFrame:
+    """The declared tests of one table as rows (test, relation, column_name, failures).
 
-    Each failure count is a scalar subquery, so the rules run as one query.
+    The NOT NULL and relationship counts come from one pass over the table:
+    each parent key set is reduced to its distinct keys and left-joined, so a
+    child row is never repeated. Each unique test is one grouping pass.
     """
-    rows = [
-        spark.range(1).select(
-            F.lit(test).alias("test"),
-            F.lit(rel).alias("relation"),
-            F.lit(col).alias("column_name"),
-            failures.cast("bigint").alias("failures"),
-        )
-        for test, rel, col, failures in rules
-    ]
+    flagged = df
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in not_null]
+    for i, (col, parent, key) in enumerate(relationships):
+        keys = parent.select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct().withColumn(f"_p{i}", F.lit(True))
+        flagged = flagged.join(keys, col, "left")
+        aggs.append(F.count_if(F.col(col).isNotNull() & F.col(f"_p{i}").isNull()).alias(f"rel_{col}"))
+    rows = []
+    if aggs:
+        counts = flagged.agg(*aggs)
+        entries = [F.struct(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("failures")) for c in not_null]
+        entries += [
+            F.struct(F.lit("relationships").alias("test"), F.lit(c).alias("column_name"), F.col(f"rel_{c}").alias("failures"))
+            for c, _, _ in relationships
+        ]
+        rows.append(counts.select(F.inline(F.array(*entries))))
+    for c in unique:
+        dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
+        rows.append(dup.select(F.lit("unique").alias("test"), F.lit(c).alias("column_name"), "failures"))
     out = reduce(DataFrame.unionByName, rows)
-    return out.withColumn("passed", F.col("failures") == 0)
+    return out.select(
+        "test", F.lit(relation).alias("relation"), "column_name", F.col("failures").cast("bigint").alias("failures")
+    ).withColumn("passed", F.col("failures") == 0)
