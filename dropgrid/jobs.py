@@ -376,6 +376,17 @@ def sla_threshold_sweep(spark: SparkSession, folder: str, as_of=AS_OF, threshold
     return R.sla_threshold_sweep(vehicle_trips(spark, folder, as_of), thresholds)
 
 
+def sla_by_demand_band(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """SLA rate per warehouse and day-part demand band: do the peaks miss the service level?"""
+    return R.sla_by_demand_band(vehicle_trips(spark, folder, as_of))
+
+
+def vehicle_slot_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-robin load per warehouse and the orders lost to missing vehicles or cells."""
+    t = load_tables(spark, folder)
+    return R.vehicle_slot_balance(TR.assign_vehicles(_sequenced(t)), t.grid_cells, t.vehicles)
+
+
 def disruption_exposure(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Trips and items each active, effective disruption touches."""
     t = load_tables(spark, folder)

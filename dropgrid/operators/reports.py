@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropgrid import config
-from dropgrid.functions import exact_ratio
+from dropgrid.functions import band_weight, exact_ratio
 
 
 def sla_threshold_sweep(trips: DataFrame, thresholds: Sequence[int] = (30, 45, 60)) -> DataFrame:
@@ -127,3 +127,46 @@ def approx_distinct_cells(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("dropoff_cell_id", rsd).cast("bigint").alias("approx_cells"),
     )
+
+
+def sla_by_demand_band(trips: DataFrame, sla_minutes: int = config.SLA_MINUTES) -> DataFrame:
+    """Per pickup warehouse and day-part demand band: trips, trips within the SLA, rate."""
+    dur = F.col("total_prep_min") + F.col("travel_min")
+    per = trips.groupBy(
+        F.col("pickup_warehouse_id").alias("warehouse_id"), band_weight(F.col("created_at")).alias("band_weight")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.count_if(dur <= sla_minutes).alias("met"))
+    return per.withColumn("sla_rate", exact_ratio(F.col("met"), F.col("trips"), 4))
+
+
+def vehicle_slot_balance(assigned: DataFrame, grid: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per pickup warehouse: how the round robin loads its slots and what it loses.
+
+    numbered_orders: orders given a slot; trips: those whose vehicle and
+    drop-off cell both exist; without_vehicle: orders whose slot names no
+    vehicle; without_cell: orders with a vehicle but a NULL or unknown cell;
+    min_slot_orders and max_slot_orders: the least and most orders any used
+    slot received (the round robin keeps them within one of each other).
+    """
+    fleet = vehicles.select("vehicle_id").distinct().withColumn("_v", F.lit(True))
+    cells = grid.select(F.col("cell_id").alias("dropoff_cell_id")).distinct().withColumn("_c", F.lit(True))
+    a = assigned.join(fleet, "vehicle_id", "left").join(cells, "dropoff_cell_id", "left")
+    has_v, has_c = F.col("_v").isNotNull(), F.col("_c").isNotNull()
+    per_slot = a.groupBy("pickup_warehouse_id", "vehicle_index").agg(F.count(F.lit(1)).alias("_n"))
+    slots = per_slot.groupBy("pickup_warehouse_id").agg(
+        F.min("_n").alias("min_slot_orders"), F.max("_n").alias("max_slot_orders")
+    )
+    per_wh = a.groupBy("pickup_warehouse_id").agg(
+        F.count(F.lit(1)).alias("numbered_orders"),
+        F.count_if(has_v & has_c).alias("trips"),
+        F.count_if(~has_v).alias("without_vehicle"),
+        F.count_if(has_v & ~has_c).alias("without_cell"),
+    )
+    return per_wh.join(slots, "pickup_warehouse_id").select(
+        F.col("pickup_warehouse_id").alias("warehouse_id"),
+        "numbered_orders",
+        "trips",
+        "without_vehicle",
+        "without_cell",
+        "min_slot_orders",
+        "max_slot_orders",
+    )

@@ -1,0 +1,13 @@
+WITH t AS (
+  SELECT pickup_warehouse_id AS warehouse_id,
+         CASE WHEN hour(created_at) BETWEEN 8 AND 9 THEN 5
+              WHEN hour(created_at) BETWEEN 16 AND 17 THEN 4
+              WHEN hour(created_at) BETWEEN 10 AND 15 THEN 2
+              ELSE 1 END AS band_weight,
+         total_prep_min + travel_min <= 45 AS ok
+  FROM (@vehicle_trips@)
+),
+s AS (SELECT warehouse_id, band_weight, count(*) AS trips, count(*) FILTER (WHERE ok) AS met FROM t GROUP BY 1, 2)
+SELECT warehouse_id, band_weight, trips, met,
+       CAST(CAST((2 * met * 10000 + trips) // (2 * trips) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) AS sla_rate
+FROM s

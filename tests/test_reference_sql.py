@@ -52,6 +52,8 @@ CHECKED = [
     "disruption_exposure",
     "disruption_delay",
     "active_disruptions_history",
+    "sla_by_demand_band",
+    "vehicle_slot_balance",
 ]
 
 HISTORY = [
