@@ -82,3 +82,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 def test_history_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["kpi_history", "vehicle_kpi_history"])
+def test_history_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same_rows(df, odd, reference_sql(name))
