@@ -144,7 +144,8 @@ def clock_terms(
 
     # Clock-independent sums per group, then the grid of instants x groups.
     base = trips.groupBy(*keys).agg(*_count_columns(sla_minutes))
-    grid = _weather_and_depot(instant_grid(base, instants), fx)
+    # Four branches read the grid; it is instants x groups in size, so store it once.
+    grid = materialize(_weather_and_depot(instant_grid(base, instants), fx))
     m_idx = _index_of(F.col("_m"), MULTIPLIERS)
     wh_fx = grid.select("tick_id", "pickup_warehouse_id", "_d", "_m").distinct()
 
