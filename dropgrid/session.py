@@ -29,18 +29,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by spark.checkpoint.dir.
+    """The shared checkpoint folder: the cluster's spark.checkpoint.dir.
 
     On a cluster this must be a shared file system every executor can reach.
-    Only when the setting is absent (a local test session) is a fresh
-    temporary folder created and recorded in the session.
+    When the setting is absent but the application set a checkpoint
+    directory, that directory's parent is used; only when neither exists (a
+    local test session) is a fresh temporary folder created. The returned
+    folder is stable across restarts, so stream state under it is found
+    again; Spark's own checkpoints go to a per-application subfolder.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not path and current:
+        path = current.rstrip("/").rsplit("/", 1)[0]
     if not path:
         path = tempfile.mkdtemp(prefix="dropgrid-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not current:
+        sc.setCheckpointDir(path)
     return path
 
 
