@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_CHOSEN: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder: the cluster's spark.checkpoint.dir.
 
@@ -39,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     again; Spark's own checkpoints go to a per-application subfolder.
     """
     sc = spark.sparkContext
+    if sc in _CHOSEN:
+        return _CHOSEN[sc]
     path = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if not path and current:
@@ -47,6 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="dropgrid-ckpt-")
     if not current:
         sc.setCheckpointDir(path)
+    _CHOSEN[sc] = path
     return path
 
 
