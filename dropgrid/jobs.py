@@ -29,6 +29,7 @@ from dropgrid.sources import csv_lines as CSV
 from dropgrid.sources import store as ST
 from dropgrid.sources.tables import load_tables
 from dropgrid.streaming import common as LV
+from dropgrid.streaming import live_kpis as LK
 from dropgrid.streaming import orders as SO
 from dropgrid.streaming import reports as SR
 
@@ -596,9 +597,9 @@ def stream_warehouse_kpis(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
     """The warehouse KPI report kept current while orders stream in."""
     t = load_tables(spark, folder)
     source = t.path("delivery_orders")
-    root = _stream_root(spark, f"warehouse_kpis_{str(as_of).replace(' ', 'T').replace(':', '')}", source)
+    root = _stream_root(spark, f"live_kpis_{str(as_of).replace(' ', 'T').replace(':', '')}", source)
     dims = (t.warehouses, t.grid_cells, t.vehicles, t.disruptions, t.legacy_disruptions)
-    return SR.run_warehouse_kpis(spark, source, dims, root, as_of)
+    return LK.run_warehouse_kpis(spark, source, dims, root, as_of)
 
 
 def stream_csv_drops(spark: SparkSession, folder: str, namespace: str = "delivery_stream") -> DataFrame:

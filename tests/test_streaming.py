@@ -12,6 +12,7 @@ from dropgrid.operators import forecast as FC
 from dropgrid.operators.staging import distinct_orders
 from dropgrid.sources.tables import load_tables
 from dropgrid.streaming import orders as SO
+from dropgrid.streaming import live_kpis as LK
 from dropgrid.streaming import reports as SR
 
 
@@ -89,7 +90,7 @@ def test_kpi_stream_equals_batch(spark, sf001, split_orders):
     t = load_tables(spark, sf001)
     root = tempfile.mkdtemp(prefix="dropgrid-stream-")
     dims = (t.warehouses, t.grid_cells, t.vehicles, t.disruptions, t.legacy_disruptions)
-    got = SR.run_warehouse_kpis(spark, split_orders, dims, root)
+    got = LK.run_warehouse_kpis(spark, split_orders, dims, root)
     expected = jobs.warehouse_kpis(spark, sf001)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
