@@ -613,7 +613,7 @@ def stream_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The 60-minute forecast re-issued as orders stream in, at the stream's clock."""
     t = load_tables(spark, folder)
     source = t.path("delivery_orders")
-    return SR.run_demand_forecast(spark, source, t.warehouses, _stream_root(spark, "demand_forecast", source))
+    return SR.run_demand_forecast(spark, source, t.warehouses, _stream_root(spark, "rolling_forecast", source))
 
 
 def learned_demand_forecast(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
