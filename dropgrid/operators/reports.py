@@ -36,36 +36,37 @@ def sla_threshold_sweep(trips: DataFrame, thresholds: Sequence[int] = (30, 45, 6
 def disruption_exposure(trips: DataFrame, impacts: DataFrame) -> DataFrame:
     """Trips and items each active, effective disruption touches.
 
-    Trips are first reduced to totals per warehouse, per drop-off cell and
-    overall; each disruption then looks up the totals it covers. No trip is
-    ever paired with a disruption, so the cost does not multiply.
+    Trips are first reduced to totals per scope: each warehouse, and 'all'
+    for a weather slowdown without a warehouse; and per drop-off cell for
+    closures. Each disruption then looks up the totals of its scope or cells
+    with an equi-join. No trip is ever paired with a disruption.
     """
     active = impacts.filter(F.col("is_active") & F.col("event_type").isin(*config.EFFECTIVE_TYPES))
     base = trips.select("pickup_warehouse_id", "dropoff_cell_id", "items")
-    per_wh = base.groupBy(F.col("pickup_warehouse_id").alias("affected_warehouse_id")).agg(
-        F.count(F.lit(1)).alias("wh_trips"), F.sum("items").alias("wh_items")
+    per_wh = base.groupBy(F.col("pickup_warehouse_id").cast("string").alias("_scope")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("items").alias("items")
     )
+    everywhere = per_wh.agg(F.sum("trips").alias("trips"), F.sum("items").alias("items")).select(
+        F.lit("all").alias("_scope"), "trips", "items"
+    )
+    scopes = per_wh.unionByName(everywhere)
     per_cell = base.groupBy(F.col("dropoff_cell_id").alias("_cell")).agg(
-        F.count(F.lit(1)).alias("cell_trips"), F.sum("items").alias("cell_items")
+        F.count(F.lit(1)).alias("trips"), F.sum("items").alias("items")
     )
-    everywhere = per_wh.agg(F.sum("wh_trips").alias("t"), F.sum("wh_items").alias("i"))
-    all_trips = everywhere.select("t").scalar()
-    all_items = everywhere.select("i").scalar()
 
     keys = ["event_id", "event_type", "severity"]
-    by_wh = active.filter(F.col("event_type") != config.ROUTE_CLOSED).join(per_wh, "affected_warehouse_id", "left")
     is_global = (F.col("event_type") == config.WEATHER_SLOWDOWN) & F.col("affected_warehouse_id").isNull()
-    wh_rows = by_wh.select(
-        *keys,
-        F.when(is_global, all_trips).otherwise(F.col("wh_trips")).alias("trips"),
-        F.when(is_global, all_items).otherwise(F.col("wh_items")).alias("items"),
+    scope = F.when(is_global, F.lit("all")).otherwise(F.col("affected_warehouse_id").cast("string"))
+    wh_rows = (
+        active.filter(F.col("event_type") != config.ROUTE_CLOSED)
+        .select(*keys, scope.alias("_scope"))
+        .join(scopes, "_scope", "left")
+        .select(*keys, "trips", "items")
     )
     closures = active.filter(F.col("event_type") == config.ROUTE_CLOSED).select(
         *keys, F.explode_outer(F.array_distinct("affected_cells")).alias("_cell")
     )
-    cell_rows = closures.join(per_cell, "_cell", "left").select(
-        *keys, F.col("cell_trips").alias("trips"), F.col("cell_items").alias("items")
-    )
+    cell_rows = closures.join(per_cell, "_cell", "left").select(*keys, "trips", "items")
     both = wh_rows.unionByName(cell_rows)
     return both.groupBy(*keys).agg(
         F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("matched_trips"),
