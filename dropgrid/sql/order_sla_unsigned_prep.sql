@@ -1,0 +1,13 @@
+WITH t AS (
+  SELECT *,
+         CAST(5 + ('0x' || substr(md5(CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 11 AS INTEGER) + depot_prep_penalty_min
+           AS total_prep_u
+  FROM (@vehicle_trips@)
+)
+SELECT order_id, pickup_warehouse_id, dropoff_cell_id, items, created_at, promised_at,
+       total_prep_u AS total_prep_min, created_at + to_minutes(total_prep_u) AS trip_start_at, travel_min,
+       created_at + to_minutes(total_prep_u + travel_min) AS expected_delivery_at,
+       CASE WHEN created_at + to_minutes(total_prep_u + travel_min) <= TIMESTAMP '2025-01-01 09:00:00'
+            THEN 'delivered' ELSE 'in_progress' END AS status_asof,
+       total_prep_u + travel_min <= 45 AS sla_met
+FROM t

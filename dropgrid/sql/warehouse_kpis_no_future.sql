@@ -1,0 +1,18 @@
+WITH f AS (
+  SELECT * FROM (@order_sla@) WHERE created_at <= TIMESTAMP '2025-01-01 09:00:00'
+),
+s AS (
+  SELECT pickup_warehouse_id AS warehouse_id, count(*) AS n,
+         sum(total_prep_min) AS sp, sum(travel_min) AS st, count(*) FILTER (WHERE sla_met) AS met,
+         sum(CASE WHEN status_asof = 'in_progress' THEN COALESCE(items, 0) ELSE 0 END) AS pending
+  FROM f GROUP BY 1
+)
+SELECT s.warehouse_id,
+       CAST(CAST(sign(sp) * ((2 * abs(sp) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS prep_min_avg,
+       CAST(CAST(sign(st) * ((2 * abs(st) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS route_min_avg,
+       CAST(CAST((2 * met * 10000 + n) // (2 * n) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) AS sla_rate,
+       CAST(pending AS BIGINT) AS pending_items, c.nominal_capacity,
+       CASE WHEN c.nominal_capacity = 0 THEN NULL ELSE
+         CAST(CAST((2 * pending * 10000 + c.nominal_capacity) // (2 * c.nominal_capacity) AS DECIMAL(38,0))
+              * 0.0001 AS DECIMAL(18,4)) END AS utilization
+FROM s JOIN (@fleet_capacity@) c ON c.warehouse_id = s.warehouse_id

@@ -54,6 +54,8 @@ CHECKED = [
     "active_disruptions_history",
     "sla_by_demand_band",
     "vehicle_slot_balance",
+    "order_sla_unsigned_prep",
+    "warehouse_kpis_no_future",
 ]
 
 HISTORY = [
