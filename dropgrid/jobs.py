@@ -388,6 +388,19 @@ def vehicle_slot_balance(spark: SparkSession, folder: str) -> DataFrame:
     return R.vehicle_slot_balance(TR.assign_vehicles(_sequenced(t)), t.grid_cells, t.vehicles)
 
 
+def actual_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded delivery performance per warehouse and day: on-time rate and lateness."""
+    orders = S.distinct_orders(
+        load_tables(spark, folder).delivery_orders, ["pickup_warehouse_id", "created_at", "promised_at", "delivered_at"]
+    )
+    return R.actual_on_time(orders)
+
+
+def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw status, orders whose status disagrees with their recorded delivery time."""
+    return R.status_mismatch(S.distinct_orders(load_tables(spark, folder).delivery_orders, ["status", "delivered_at"]))
+
+
 def disruption_exposure(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Trips and items each active, effective disruption touches."""
     t = load_tables(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropgrid import config
-from dropgrid.functions import band_weight, exact_ratio
+from dropgrid.functions import band_weight, exact_mean, exact_ratio
 
 
 def sla_threshold_sweep(trips: DataFrame, thresholds: Sequence[int] = (30, 45, 60)) -> DataFrame:
@@ -171,3 +171,54 @@ def vehicle_slot_balance(assigned: DataFrame, grid: DataFrame, vehicles: DataFra
         "min_slot_orders",
         "max_slot_orders",
     )
+
+
+def actual_on_time(orders: DataFrame) -> DataFrame:
+    """Per pickup warehouse and creation day, delivery performance from the recorded times.
+
+    delivered: orders with a delivered_at; on_time: delivered no later than
+    promised_at; on_time_rate: on_time / delivered (4 places, NULL without
+    deliveries); late_minutes_avg: mean whole minutes past the promise of the
+    late ones (2 places); before_creation: deliveries recorded before the
+    order was created, a data error. `orders` should be free of exact repeats.
+    """
+    late_min = F.timestamp_diff("MINUTE", F.col("promised_at"), F.col("delivered_at"))
+    delivered = F.col("delivered_at").isNotNull()
+    on_time = delivered & (F.col("delivered_at") <= F.col("promised_at"))
+    late = delivered & (F.col("delivered_at") > F.col("promised_at"))
+    per = orders.groupBy(
+        F.col("pickup_warehouse_id").alias("warehouse_id"), F.to_date("created_at").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(on_time).alias("on_time"),
+        F.count_if(late).alias("_late"),
+        F.sum(F.when(late, late_min)).alias("_late_sum"),
+        F.count_if(delivered & (F.col("delivered_at") < F.col("created_at"))).alias("before_creation"),
+    )
+    return per.select(
+        "warehouse_id",
+        "day",
+        "orders",
+        "delivered",
+        "on_time",
+        exact_ratio(F.col("on_time"), F.col("delivered"), 4).alias("on_time_rate"),
+        exact_mean(F.col("_late_sum"), F.col("_late"), 2).alias("late_minutes_avg"),
+        "before_creation",
+    )
+
+
+def status_mismatch(orders: DataFrame) -> DataFrame:
+    """Per raw status as written: orders, and those whose status disagrees with delivered_at.
+
+    A status reads as delivered when, trimmed and lower-cased, it is
+    'delivered'; such an order without delivered_at disagrees, as does any
+    other status with a delivered_at. `orders` should be free of exact repeats.
+    """
+    says_delivered = F.lower(F.trim(F.col("status"))) == F.lit("delivered")
+    has_time = F.col("delivered_at").isNotNull()
+    return orders.groupBy("status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(says_delivered & ~has_time).alias("delivered_without_time"),
+        F.count_if(~says_delivered & has_time).alias("time_without_delivered"),
+    )

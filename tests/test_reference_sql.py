@@ -56,6 +56,8 @@ CHECKED = [
     "vehicle_slot_balance",
     "order_sla_unsigned_prep",
     "warehouse_kpis_no_future",
+    "actual_on_time",
+    "status_mismatch",
 ]
 
 HISTORY = [
