@@ -6,7 +6,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dropgrid import jobs
 from dropgrid.sources import csv_lines as C
