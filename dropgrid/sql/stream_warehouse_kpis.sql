@@ -1,0 +1 @@
+SELECT * FROM (@warehouse_kpis@)

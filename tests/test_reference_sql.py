@@ -58,6 +58,9 @@ CHECKED = [
     "warehouse_kpis_no_future",
     "actual_on_time",
     "status_mismatch",
+    "stream_orders_per_minute",
+    "stream_warehouse_kpis",
+    "stream_order_validation",
 ]
 
 HISTORY = [
