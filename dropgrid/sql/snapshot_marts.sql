@@ -1,0 +1,6 @@
+SELECT 'fct_events_active' AS relation, count(*) AS rows FROM (@disruption_impacts@)
+UNION ALL SELECT 'fct_vehicle_trips', count(*) FROM (@vehicle_trips@)
+UNION ALL SELECT 'fct_orders', count(*) FROM (@order_sla@)
+UNION ALL SELECT 'agg_kpis_warehouse', count(*) FROM (@warehouse_kpis@)
+UNION ALL SELECT 'agg_kpis_vehicle', count(*) FROM (@vehicle_kpis@)
+UNION ALL SELECT 'fct_forecast_minute', count(*) FROM (@demand_forecast@)

@@ -61,6 +61,11 @@ CHECKED = [
     "stream_orders_per_minute",
     "stream_warehouse_kpis",
     "stream_order_validation",
+    "scan_table",
+    "replace_table",
+    "snapshot_marts",
+    "publish_views",
+    "smoke_checks",
 ]
 
 HISTORY = [
