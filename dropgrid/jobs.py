@@ -330,9 +330,16 @@ def check_relationship(
 ORDER_NOT_NULL = ["created_at", "pickup_warehouse_id", "dropoff_cell_id", "items", "promised_at", "status"]
 
 
-def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary key and NOT NULL constraints of the order table, one row each."""
-    return Q.check_constraints(load_tables(spark, folder).delivery_orders, "order_id", ORDER_NOT_NULL)
+def check_constraints(spark: SparkSession, folder: str, target: str = "delivery_raw.delivery_orders_checked") -> DataFrame:
+    """Primary key and NOT NULL constraints of the order table, one row each.
+
+    The check gates a load: `target` is replaced with the orders only when
+    every constraint passes, and left as it is otherwise.
+    """
+    orders = load_tables(spark, folder).delivery_orders
+    report = Q.check_constraints(orders, "order_id", ORDER_NOT_NULL)
+    ST.replace_table_if_valid(orders, target, report)
+    return report
 
 
 def check_not_empty(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

@@ -84,3 +84,17 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], lo
         spark.sql(f"CREATE TABLE {target} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{root}'")
     spark.catalog.recoverPartitions(target)
     spark.catalog.refreshTable(target)
+
+
+def replace_table_if_valid(df: DataFrame, target: str, checks: DataFrame, location: str | None = None) -> bool:
+    """Replaces `target` with `df` only when every row of `checks` has passed.
+
+    `checks` is a constraint report with a boolean `passed` column; it is
+    reduced to one flag on the cluster. Returns whether the table was
+    replaced; on any failure the stored table is left untouched.
+    """
+    failed = checks.filter(~checks["passed"]).limit(1).count()
+    if failed:
+        return False
+    replace_table(df, target, location)
+    return True

@@ -42,3 +42,15 @@ def test_corruptions_are_caught(spark):
     assert [(r.dropoff_cell_id, r.child_rows) for r in jobs.check_relationship(spark, folder).collect()] == [(5000, 1)]
     pk = {r.column_name: r.violating_rows for r in jobs.check_constraints(spark, folder).collect()}
     assert pk["order_id"] == 2 and pk["dropoff_cell_id"] == 1
+
+
+def test_constraint_gate_refuses_a_failing_load(spark):
+    clean = G.write_tables(spark, tempfile.mkdtemp(prefix="dropgrid-quality-"))
+    jobs.check_constraints(spark, clean, target="gate_test.orders")
+    assert spark.table("gate_test.orders").count() == len(G.ORDERS)
+    c = G.at(8, 0)
+    bad = list(G.ORDERS) + [(30, c, 1, None, 1, c, None, "assigned")]  # made-up row with a NULL cell
+    dirty = G.write_tables(spark, tempfile.mkdtemp(prefix="dropgrid-quality-"), orders=bad)
+    report = {r.column_name: r.passed for r in jobs.check_constraints(spark, dirty, target="gate_test.orders").collect()}
+    assert report["dropoff_cell_id"] is False
+    assert spark.table("gate_test.orders").count() == len(G.ORDERS)
