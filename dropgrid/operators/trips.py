@@ -22,6 +22,7 @@ from dropgrid.operators.staging import (
     stage_vehicles,
     stage_warehouses,
 )
+from dropgrid.session import materialize
 
 TRIP_COLUMNS = [
     "order_id",
@@ -71,7 +72,33 @@ SLA_COLUMNS = [
 ]
 
 
-def sequence_orders(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
+def _sequence_by_range(known: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Numbering that stays balanced however the orders are skewed.
+
+    Orders are range-partitioned on (warehouse, created_at, order_id), so
+    even a single instant holding many orders is split across tasks by
+    order_id. The partitioned rows are checkpointed with their partition
+    index, so every branch below sees the same partitions; each task then
+    numbers its own rows of each warehouse, and an offset per (partition,
+    warehouse), the running sum of the counts of earlier partitions, makes
+    the numbers global. Range partitioning samples its input and the
+    checkpoint writes it once, so this costs more than the bucketed way.
+    """
+    spark = known.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["pickup_warehouse_id", "created_at", "order_id"]
+    ordered = known.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    stored = materialize(ordered.withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid", "pickup_warehouse_id").orderBy("created_at", "order_id")
+    ranked = stored.withColumn("_r", F.row_number().over(local))
+    counts = stored.groupBy("_pid", "pickup_warehouse_id").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("pickup_warehouse_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "pickup_warehouse_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = ranked.join(offsets, ["_pid", "pickup_warehouse_id"], "inner")
+    return out.withColumn("seq_in_wh", (F.col("_off") + F.col("_r")).cast("bigint")).drop("_pid", "_r", "_off")
+
+
+def sequence_orders(orders: DataFrame, warehouses: DataFrame, numbering: str = "bucketed") -> DataFrame:
     """Numbers each warehouse's orders from 1 by (created_at, order_id).
 
     `orders` should already be free of exact repeats; `warehouses` is
@@ -83,13 +110,19 @@ def sequence_orders(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     therefore done in two phases: orders are counted per (warehouse,
     minute), a running sum over those small counts gives each minute's
     offset, and row_number runs only within a (warehouse, minute) bucket.
-    The buckets spread a hot warehouse over every task.
+    The buckets spread a hot warehouse over every task. A single minute
+    holding a large share of all orders would still be numbered in one
+    task; numbering='range' splits any such group (see _sequence_by_range).
     """
     wh = warehouses.select(
         F.col("warehouse_id").alias("pickup_warehouse_id"),
         F.col("lat").alias("wh_lat"),
         F.col("lon").alias("wh_lon"),
     )
+    if numbering == "range":
+        return _sequence_by_range(orders.join(wh, "pickup_warehouse_id", "inner"))
+    if numbering != "bucketed":
+        raise ValueError(f"numbering must be 'bucketed' or 'range': {numbering}")
     known = orders.join(wh, "pickup_warehouse_id", "inner").withColumn("_bucket", minute_floor(F.col("created_at")))
     # Stating the join keys' NOT NULL filter once keeps the counting and the
     # numbering branch identical, so Spark reuses one shuffle for both.
@@ -168,6 +201,7 @@ def dispatched_trips(
     fleet_size: int = config.FLEET_SIZE,
     min_per_km: int = config.MIN_PER_KM,
     signed: bool = True,
+    numbering: str = "bucketed",
 ) -> DataFrame:
     """The instant-independent part of a trip: number, vehicle, place, distance, prep.
 
@@ -175,7 +209,7 @@ def dispatched_trips(
     relation depends on the clock, so it can be computed once and shared by
     many instants.
     """
-    seq = sequence_orders(distinct_orders(orders, DISPATCH_COLUMNS), stage_warehouses(warehouses))
+    seq = sequence_orders(distinct_orders(orders, DISPATCH_COLUMNS), stage_warehouses(warehouses), numbering)
     trips = enrich_trips(assign_vehicles(seq, fleet_size), stage_grid(grid), stage_vehicles(vehicles))
     return prep_minutes(travel_baseline(trips, min_per_km), signed)
 
@@ -196,16 +230,17 @@ def vehicle_trips(
     as_of=config.DEFAULT_AS_OF,
     signed: bool = True,
     include_future: bool = True,
+    numbering: str = "bucketed",
 ) -> DataFrame:
     """The 26-column trip fact at `as_of`, one row per kept order.
 
     With include_future=False only orders placed no later than `as_of` are
     used; their numbers are unchanged because later orders are numbered
-    after them.
+    after them. numbering='range' balances numbering under extreme skew.
     """
     if not include_future:
         orders = orders.filter(F.col("created_at") <= as_of_literal(as_of))
-    dispatched = dispatched_trips(orders, warehouses, grid, vehicles, signed=signed)
+    dispatched = dispatched_trips(orders, warehouses, grid, vehicles, signed=signed, numbering=numbering)
     staged = distinct_disruptions(stage_disruptions(disruptions, legacy))
     return trips_at(dispatched, effects_at(staged, as_of), as_of)
 
