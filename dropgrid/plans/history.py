@@ -104,11 +104,12 @@ def _weather_and_depot(grid: DataFrame, fx: Effects) -> DataFrame:
 
 def _count_columns(sla: int | None):
     """Aggregates: trips, prep sum, travel sums per multiplier, SLA counts per (m, threshold)."""
+    travel = {m: _travel_at(m) for m in MULTIPLIERS}
     aggs = [F.count(F.lit(1)).alias("_n"), F.sum("prep_min").cast("bigint").alias("_p")]
-    aggs.append(F.array(*[F.sum(_travel_at(m)).cast("bigint") for m in MULTIPLIERS]).alias("_c"))
+    aggs.append(F.array(*[F.sum(travel[m]).cast("bigint") for m in MULTIPLIERS]).alias("_c"))
     if sla is not None:
         ks = thresholds(sla)
-        h = [F.count_if(F.col("prep_min") + _travel_at(m) <= k) for m in MULTIPLIERS for k in ks]
+        h = [F.count_if(F.col("prep_min") + travel[m] <= k) for m in MULTIPLIERS for k in ks]
         aggs.append(F.array(*h).alias("_h"))
     return aggs
 
@@ -143,7 +144,8 @@ def clock_terms(
     ks = thresholds(sla_minutes) if sla_minutes is not None else []
 
     # Clock-independent sums per group, then the grid of instants x groups.
-    base = trips.groupBy(*keys).agg(*_count_columns(sla_minutes))
+    sums = _count_columns(sla_minutes)
+    base = trips.groupBy(*keys).agg(*sums)
     # Four branches read the grid; it is instants x groups in size, so store it once.
     grid = materialize(_weather_and_depot(instant_grid(base, instants), fx))
     m_idx = _index_of(F.col("_m"), MULTIPLIERS)
@@ -153,7 +155,7 @@ def clock_terms(
     route = fx.route.filter(F.col("route_penalty_min") > 0)
     cells = route.select("dropoff_cell_id").distinct()
     at_cells = trips.join(cells, "dropoff_cell_id", "left_semi")
-    cell_sums = at_cells.groupBy(*keys, "dropoff_cell_id").agg(*_count_columns(sla_minutes))
+    cell_sums = at_cells.groupBy(*keys, "dropoff_cell_id").agg(*sums)
     corr = route.join(cell_sums, "dropoff_cell_id").join(wh_fx, ["tick_id", "pickup_warehouse_id"])
     corr_aggs = [F.sum(F.col("_n") * F.col("route_penalty_min")).cast("bigint").alias("_route_add")]
     if sla_minutes is not None:
