@@ -182,7 +182,15 @@ def prep_minutes(spark: SparkSession, folder: str, signed: bool = True) -> DataF
     return ids.select("order_id", prep_minutes_expr(F.col("order_id"), signed).alias("prep_min"))
 
 
-def vehicle_trips(spark: SparkSession, folder: str, as_of=AS_OF, signed: bool = True, include_future: bool = True) -> DataFrame:
+def vehicle_trips(
+    spark: SparkSession,
+    folder: str,
+    as_of=AS_OF,
+    signed: bool = True,
+    include_future: bool = True,
+    fleet_size: int = config.FLEET_SIZE,
+    min_per_km: int = config.MIN_PER_KM,
+) -> DataFrame:
     """The trip fact at `as_of`: vehicle, timeline and status per kept order."""
     t = load_tables(spark, folder)
     return TR.vehicle_trips(
@@ -195,6 +203,8 @@ def vehicle_trips(spark: SparkSession, folder: str, as_of=AS_OF, signed: bool =
         as_of=as_of,
         signed=signed,
         include_future=include_future,
+        fleet_size=fleet_size,
+        min_per_km=min_per_km,
     )
 
 

@@ -231,6 +231,8 @@ def vehicle_trips(
     signed: bool = True,
     include_future: bool = True,
     numbering: str = "bucketed",
+    fleet_size: int = config.FLEET_SIZE,
+    min_per_km: int = config.MIN_PER_KM,
 ) -> DataFrame:
     """The 26-column trip fact at `as_of`, one row per kept order.
 
@@ -240,7 +242,9 @@ def vehicle_trips(
     """
     if not include_future:
         orders = orders.filter(F.col("created_at") <= as_of_literal(as_of))
-    dispatched = dispatched_trips(orders, warehouses, grid, vehicles, signed=signed, numbering=numbering)
+    dispatched = dispatched_trips(
+        orders, warehouses, grid, vehicles, fleet_size=fleet_size, min_per_km=min_per_km, signed=signed, numbering=numbering
+    )
     staged = distinct_disruptions(stage_disruptions(disruptions, legacy))
     return trips_at(dispatched, effects_at(staged, as_of), as_of)
 
