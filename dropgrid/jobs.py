@@ -347,7 +347,9 @@ def check_constraints(spark: SparkSession, folder: str, target: str = "delivery_
     every constraint passes, and left as it is otherwise.
     """
     orders = load_tables(spark, folder).delivery_orders
+    # Seven rows: computed once, then both the gate and the caller read them.
     report = Q.check_constraints(orders, "order_id", ORDER_NOT_NULL)
+    report = spark.createDataFrame(report.collect(), report.schema)
     ST.replace_table_if_valid(orders, target, report)
     return report
 
@@ -555,14 +557,15 @@ def csv_drop_load(spark: SparkSession, folder: str, namespace: str = "delivery_d
     """
     lines = _drop_lines(load_tables(spark, folder))
     report = CSV.file_report(lines)
+    # One row per file: computed once, used to pick the loads and returned.
+    files = report.collect()
     parsed = CSV.parse_drop(lines)
-    files = report.select("file_name", "target", "accepted").collect()
-    for target, layout in ((tg, lay) for tg, lay in CSV.LAYOUTS.values()):
+    for target, layout in CSV.LAYOUTS.values():
         accepted = sorted(f.file_name for f in files if f.target == target and f.accepted)
         for file_name in accepted:
             rows = parsed[target].filter(F.col("file_name") == file_name).select(*[f.name for f in layout])
             ST.replace_table(rows, f"{namespace}.{target}")
-    return report
+    return spark.createDataFrame(files, report.schema)
 
 
 def csv_quarantine_load(spark: SparkSession, folder: str, namespace: str = "delivery_lines") -> DataFrame:

@@ -120,7 +120,8 @@ def smoke_checks(spark: SparkSession, t: Tables, as_of=config.DEFAULT_AS_OF, mov
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.select("check", "value", (F.col("value") > F.col("_floor")).alias("passed"))
-    failed = [r.check for r in out.filter(~F.col("passed")).collect()]
+    rows = out.collect()
+    failed = [r.check for r in rows if not r.passed]
     if failed:
         raise SmokeCheckFailed(f"smoke checks failed: {', '.join(failed)}")
-    return out
+    return spark.createDataFrame(rows, out.schema)
