@@ -59,13 +59,17 @@ def mart_relations(t: Tables, as_of=config.DEFAULT_AS_OF, trips: DataFrame | Non
 
 
 def publish_views(spark: SparkSession, t: Tables, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Registers the eleven relations as temporary views; one row per relation.
+    """Registers the eleven relations as views; one row per relation.
 
-    The views are lazy: a client's query runs the relation's plan then.
+    Each relation is a temporary view of this session under its own name and
+    a global temporary view (global_temp.<name>) that every session of the
+    application, such as one serving BI clients, can query. The views are
+    lazy: a client's query runs the relation's plan then.
     """
     rows = []
     for rel in staging_relations(t) + mart_relations(t, as_of):
         rel.df.createOrReplaceTempView(rel.name)
+        rel.df.createOrReplaceGlobalTempView(rel.name)
         rows.append((rel.name, rel.layer, len(spark.table(rel.name).columns)))
     return spark.createDataFrame(rows, "relation string, layer string, column_count int")
 

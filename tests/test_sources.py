@@ -154,6 +154,8 @@ def test_publish_views_registers_relations(spark, sf001):
     out = {r.relation: r.column_count for r in jobs.publish_views(spark, sf001).collect()}
     assert list(out.values()) == [5, 5, 4, 9, 7, 12, 26, 12, 7, 5, 4]
     assert spark.sql("SELECT count(*) FROM agg_kpis_warehouse").first()[0] == jobs.warehouse_kpis(spark, sf001).count()
+    other = spark.newSession()
+    assert other.sql("SELECT count(*) FROM global_temp.fct_forecast_minute").first()[0] == 120 * 60
 
 
 def test_smoke_checks_pass(spark, sf001):
