@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import weakref
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -144,15 +144,24 @@ class Tables:
 
     spark: SparkSession
     folder: str
-    _cache: dict = field(default_factory=dict, repr=False)
+    refresh: bool = False
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = scan_table(self.spark, self.path(name), SCHEMAS[name])
-        return self._cache[name]
+        """The table under its declared schema, listed afresh on every call.
+
+        The stored schema is checked once per session and path; later reads
+        pass the declared schema, which needs no footer read, and still see
+        files replaced since.
+        """
+        path = self.path(name)
+        checked = _CHECKED.setdefault(self.spark, set())
+        if path not in checked or self.refresh:
+            scan_table(self.spark, path, SCHEMAS[name])
+            checked.add(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     @property
     def warehouses(self) -> DataFrame:
@@ -187,17 +196,13 @@ class Tables:
         return self.table("csv_drop_lines")
 
 
-_OPENED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def load_tables(spark: SparkSession, folder: str, refresh: bool = False) -> Tables:
     """The tables of `folder`, read lazily under their declared schemas.
 
-    Within one session the same folder gives the same handles, so each
-    table's footer is checked once however many jobs use it; pass
-    refresh=True after the folder's files were replaced.
+    Each table's stored schema is checked once per session (again with
+    refresh=True); every read lists the folder afresh.
     """
-    opened = _OPENED.setdefault(spark, {})
-    if refresh or folder not in opened:
-        opened[folder] = Tables(spark, folder)
-    return opened[folder]
+    return Tables(spark, folder, refresh)

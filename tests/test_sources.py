@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,14 @@ def test_smoke_checks_pass(spark, sf001):
     assert rows["kpi_columns"] == (2, True)
     assert all(p for _, p in rows.values())
     assert rows["forecast_after_clock_move"][0] == rows["forecast_not_empty"][0]
+
+
+def test_later_reads_see_new_files(spark):
+    folder = tempfile.mkdtemp(prefix="dropgrid-refresh-")
+    orders = os.path.join(folder, "delivery_orders.parquet")
+    rows = [(1, dt.datetime(2025, 1, 1, 9), 1, 5, 1, dt.datetime(2025, 1, 1, 9, 30), None, "assigned")]
+    spark.createDataFrame(rows, DELIVERY_ORDERS).write.parquet(orders)
+    assert jobs.scan_table(spark, folder).count() == 1
+    more = [(2, dt.datetime(2025, 1, 1, 10), 1, 5, 1, dt.datetime(2025, 1, 1, 10, 30), None, "assigned")]
+    spark.createDataFrame(more, DELIVERY_ORDERS).write.mode("append").parquet(orders)
+    assert jobs.scan_table(spark, folder).count() == 2
