@@ -31,6 +31,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the arguments, runs the job and shows or writes its result."""
     parser = argparse.ArgumentParser(prog="dropgrid", description="Run a delivery analytics job over a folder of tables.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder with one Parquet table per table name")

@@ -121,11 +121,13 @@ def effects_at(disruptions: DataFrame, as_of=config.DEFAULT_AS_OF) -> Effects:
 
 
 def attach_depot(orders: DataFrame, effects: Effects) -> DataFrame:
+    """Adds depot_prep_penalty_min by the pickup warehouse (0 when no outage)."""
     joined = orders.join(effects.depot, [*effects.keys, "pickup_warehouse_id"], "left")
     return joined.withColumn("depot_prep_penalty_min", F.coalesce("depot_prep_penalty_min", F.lit(0)))
 
 
 def attach_route(orders: DataFrame, effects: Effects) -> DataFrame:
+    """Adds route_penalty_min by the drop-off cell (0 when no closure lists it)."""
     joined = orders.join(effects.route, [*effects.keys, "dropoff_cell_id"], "left")
     return joined.withColumn("route_penalty_min", F.coalesce("route_penalty_min", F.lit(0)))
 

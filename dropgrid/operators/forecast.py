@@ -120,6 +120,7 @@ def mean_minute_profile(orders: DataFrame, minutes: list[int] | None = None) ->
 
 
 def blend_expr(recent: Column, profile: Column, alpha: float) -> Column:
+    """alpha * recent + (1 - alpha) * profile, a missing term counting as 0."""
     beta = round(1.0 - alpha, 12)
     return F.lit(float(alpha)) * F.coalesce(recent, F.lit(0.0)) + F.lit(beta) * F.coalesce(profile, F.lit(0.0))
 

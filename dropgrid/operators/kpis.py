@@ -81,6 +81,7 @@ def warehouse_kpis(sla_trips: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def vehicle_kpis_from_sums(sums: DataFrame, keys) -> DataFrame:
+    """avg_route_min, avg_prep_min (2 places) and share_en_route (4 places) from service_sums."""
     return sums.select(
         *keys,
         exact_mean(F.col("travel"), F.col("n"), 2).alias("avg_route_min"),

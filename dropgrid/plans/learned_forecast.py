@@ -83,6 +83,7 @@ def feature_rows(warehouses: DataFrame, orders: DataFrame, history: DataFrame, i
 
 
 def demand_model() -> Pipeline:
+    """One-hot hour and weekday, assembled features, Poisson GLM with a log link."""
     encode = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], dropLast=True)
     assemble = VectorAssembler(inputCols=[*NUMERIC, "hour_vec", "weekday_vec"], outputCol="features")
     glm = GeneralizedLinearRegression(

@@ -31,6 +31,7 @@ class Relation:
 
 
 def staging_relations(t: Tables) -> list[Relation]:
+    """The five staging relations of the tables."""
     return [
         Relation("stg_warehouses", "staging", S.stage_warehouses(t.warehouses)),
         Relation("stg_vehicles", "staging", S.stage_vehicles(t.vehicles)),

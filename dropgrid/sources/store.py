@@ -34,6 +34,7 @@ def table_root(spark: SparkSession, target: str, location: str | None = None) ->
 
 
 def ensure_namespace(spark: SparkSession, target: str) -> None:
+    """Creates the namespace of `target` when it has one and it is absent."""
     ns, _ = _split(target)
     if ns:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")

@@ -147,6 +147,7 @@ class Tables:
     refresh: bool = False
 
     def path(self, name: str) -> str:
+        """Where table `name` is stored in the folder."""
         return os.path.join(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
@@ -165,34 +166,42 @@ class Tables:
 
     @property
     def warehouses(self) -> DataFrame:
+        """The warehouses table."""
         return self.table("warehouses")
 
     @property
     def grid_cells(self) -> DataFrame:
+        """The grid_cells table."""
         return self.table("grid_cells")
 
     @property
     def vehicles(self) -> DataFrame:
+        """The vehicles table."""
         return self.table("vehicles")
 
     @property
     def delivery_orders(self) -> DataFrame:
+        """The delivery_orders table."""
         return self.table("delivery_orders")
 
     @property
     def disruptions(self) -> DataFrame:
+        """The disruptions table."""
         return self.table("disruptions")
 
     @property
     def legacy_disruptions(self) -> DataFrame:
+        """The legacy_disruptions table."""
         return self.table("legacy_disruptions")
 
     @property
     def clock_ticks(self) -> DataFrame:
+        """The clock_ticks table."""
         return self.table("clock_ticks")
 
     @property
     def csv_drop_lines(self) -> DataFrame:
+        """The csv_drop_lines table."""
         return self.table("csv_drop_lines")
 
 
