@@ -39,10 +39,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this must be a shared file system every executor can reach.
     When the setting is absent but the application set a checkpoint
-    directory, that directory's parent is used; only when neither exists (a
-    local test session) is a fresh temporary folder created. The returned
-    folder is stable across restarts, so stream state under it is found
-    again; Spark's own checkpoints go to a per-application subfolder.
+    directory, that directory's parent is used; only when neither exists in
+    a local-mode session is a fresh temporary folder created. A session with
+    any other master and neither setting is refused: a folder on one
+    machine's disk is lost with that machine and unseen by the executors.
+    The returned folder is stable across restarts, so stream state under it
+    is found again; Spark's own checkpoints go to a per-application subfolder.
     """
     sc = spark.sparkContext
     if sc in _CHOSEN:
@@ -52,6 +54,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path and current:
         path = current.rstrip("/").rsplit("/", 1)[0]
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                f"master {sc.master} has no spark.checkpoint.dir: set it to a shared folder every executor can reach"
+            )
         path = tempfile.mkdtemp(prefix="dropgrid-ckpt-")
     if not current:
         sc.setCheckpointDir(path)
