@@ -420,6 +420,13 @@ def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return R.status_mismatch(S.distinct_orders(load_tables(spark, folder).delivery_orders, ["status", "delivered_at"]))
 
 
+def cell_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and items per drop-off cell and hour of day, with the cell's position."""
+    t = load_tables(spark, folder)
+    orders = S.distinct_orders(t.delivery_orders, ["dropoff_cell_id", "created_at", "items"])
+    return R.cell_demand(orders, t.grid_cells)
+
+
 def disruption_exposure(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Trips and items each active, effective disruption touches."""
     t = load_tables(spark, folder)

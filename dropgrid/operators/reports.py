@@ -222,3 +222,23 @@ def status_mismatch(orders: DataFrame) -> DataFrame:
         F.count_if(says_delivered & ~has_time).alias("delivered_without_time"),
         F.count_if(~says_delivered & has_time).alias("time_without_delivered"),
     )
+
+
+def cell_demand(orders: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per drop-off cell and hour of day: orders and items, with the cell's position.
+
+    A demand map of the grid by time of day, for placing depots and sizing
+    the fleets that serve each area. Counts are reduced per (cell, hour)
+    before the grid is attached, so the join sees one row per pair and
+    partial aggregation collapses a busy cell on the map side. Orders whose
+    cell is missing or not in the grid keep their counts, with null
+    coordinates. `orders` should be free of exact repeats.
+    """
+    counts = orders.groupBy("dropoff_cell_id", F.hour("created_at").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").alias("items"),
+    )
+    cells = grid.select(F.col("cell_id").alias("dropoff_cell_id"), "x", "y")
+    return counts.join(cells, "dropoff_cell_id", "left").select(
+        "dropoff_cell_id", "x", "y", "hour_of_day", "orders", "items"
+    )

@@ -58,6 +58,7 @@ CHECKED = [
     "warehouse_kpis_no_future",
     "actual_on_time",
     "status_mismatch",
+    "cell_demand",
     "stream_orders_per_minute",
     "stream_warehouse_kpis",
     "stream_order_validation",
