@@ -261,6 +261,11 @@ def vehicle_kpis(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return K.vehicle_kpis(vehicle_trips(spark, folder, as_of))
 
 
+def vehicle_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Per vehicle at as_of: trips, trips in progress and their items against its capacity."""
+    return K.vehicle_load(vehicle_trips(spark, folder, as_of), load_tables(spark, folder).vehicles)
+
+
 # Forecast ----------------------------------------------------------------
 
 

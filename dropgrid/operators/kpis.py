@@ -95,3 +95,33 @@ def vehicle_kpis(sla_trips: DataFrame) -> DataFrame:
     keys = ["vehicle_id", F.col("pickup_warehouse_id").alias("warehouse_id")]
     sums = service_sums(sla_trips.withColumn("sla_met", F.lit(False)), keys)
     return vehicle_kpis_from_sums(sums, ["vehicle_id", "warehouse_id"])
+
+
+def vehicle_load(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per vehicle of the fleet table: its trips, those in progress and their items against its capacity.
+
+    The warehouse utilization divides pending items by the nominal fleet
+    capacity, an average over vehicles; this shows which vehicles carry more
+    than they hold. Trips are reduced per vehicle before the fleet is
+    attached, and vehicles without trips keep a row of zeros. load_ratio is
+    pending items over capacity (4 places, NULL at zero capacity) and
+    over_capacity is true when pending items exceed capacity.
+    """
+    per_vehicle = trips.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("_trips"),
+        F.count_if(_in_progress()).alias("_pending_trips"),
+        F.sum(F.when(_in_progress(), F.coalesce(F.col("items"), F.lit(0))).otherwise(F.lit(0))).cast("bigint").alias("_pending_items"),
+    )
+    zero = F.lit(0).cast("bigint")
+    pending = F.coalesce(F.col("_pending_items"), zero)
+    joined = vehicles.select("vehicle_id", "warehouse_id", "capacity").join(per_vehicle, "vehicle_id", "left")
+    return joined.select(
+        "vehicle_id",
+        "warehouse_id",
+        "capacity",
+        F.coalesce(F.col("_trips"), zero).alias("trips"),
+        F.coalesce(F.col("_pending_trips"), zero).alias("pending_trips"),
+        pending.alias("pending_items"),
+        exact_ratio(pending, F.col("capacity"), 4).alias("load_ratio"),
+        (pending > F.col("capacity")).alias("over_capacity"),
+    )

@@ -1,0 +1,18 @@
+WITH t AS (
+  SELECT vehicle_id, count(*) AS trips,
+         count(*) FILTER (WHERE status_asof = 'in_progress') AS pending_trips,
+         sum(CASE WHEN status_asof = 'in_progress' THEN COALESCE(items, 0) ELSE 0 END) AS pending_items
+  FROM (@vehicle_trips@) GROUP BY 1
+),
+l AS (
+  SELECT v.vehicle_id, v.warehouse_id, v.capacity,
+         COALESCE(t.trips, 0) AS trips, COALESCE(t.pending_trips, 0) AS pending_trips,
+         COALESCE(t.pending_items, 0) AS pending_items
+  FROM vehicles v LEFT JOIN t ON t.vehicle_id = v.vehicle_id
+)
+SELECT vehicle_id, warehouse_id, capacity, trips, pending_trips, pending_items,
+       CASE WHEN capacity <> 0 THEN
+         CAST(CAST(sign(pending_items) * ((2 * abs(pending_items) * 10000 + capacity) // (2 * capacity)) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4))
+       END AS load_ratio,
+       pending_items > capacity AS over_capacity
+FROM l

@@ -59,6 +59,7 @@ CHECKED = [
     "actual_on_time",
     "status_mismatch",
     "cell_demand",
+    "vehicle_load",
     "stream_orders_per_minute",
     "stream_warehouse_kpis",
     "stream_order_validation",
