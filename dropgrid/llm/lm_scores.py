@@ -158,10 +158,10 @@ def count_table(training: DataFrame) -> np.ndarray:
                 own = np.frombuffer(counts.as_py(), "<u4")
                 sums[segment] = np.minimum(sums.get(segment, 0) + own.astype(np.int64), 2**32 - 1)
         yield pa.RecordBatch.from_pydict(
-            {"segment": pa.array(sums, pa.int32()), "counts": pa.array([s.astype("<u4").tobytes() for s in sums.values()], pa.binary())}
+            {"segment": pa.array(sums, pa.int64()), "counts": pa.array([s.astype("<u4").tobytes() for s in sums.values()], pa.binary())}
         )
 
-    schema = "segment int, counts binary"
+    schema = "segment long, counts binary"
     table = np.zeros((2, 2**CELL_BITS), np.uint32)
     for r in training.select("text").mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toLocalIterator():
         table[:, r.segment * width : (r.segment + 1) * width] = np.frombuffer(r.counts, "<u4").reshape(2, width)
