@@ -1,11 +1,11 @@
 """Text probabilities from a byte model that mixes hashed-context bit predictors.
 
-Each bit of a text's next byte is predicted from the last one to five bytes.
-Every context's zeros and ones, counted over all training texts, lie in a
+Each bit of a text's next byte is predicted from the last one, two, three and
+four bytes, and from the current word so far. Every context's zeros and ones, counted over all training texts, lie in a
 hashed table. The predictions are combined in the logistic domain with weights
 that a gate selects, by the bit's place and the longest context seen before.
-Weights are learned online in every partition, each text's own occurrence
-taken out of the counts, and averaged. A last map, also learned, corrects the
+Weights are learned online in each partition of a bounded sample, each text's
+own occurrence taken out of the counts, and averaged. A last map, also learned, corrects the
 mix by how often its level came true. The sum over all bits is the text's
 log probability; an end mark is part of it, so texts of all lengths share one.
 
@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from dropgrid.llm.common import remainder, texts
 from dropgrid.session import materialize
 
+#: Contexts: one to four bytes, and the word so far.
 ORDERS = 5
-CELL_BITS = 21
+CELL_BITS = 22
 SEGMENTS = 64
 LEVELS = 33
 #: Bytes of text in one block.
@@ -41,26 +42,49 @@ _U = np.uint64
 
 
 def grams(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the five before it, packed in one number each, and where each text begins."""
-    data = b"".join(bytes(ORDERS) + t.encode() + b"\0" for t in rows)
-    lengths = np.array([len(t.encode()) + 1 for t in rows])
-    raw = np.frombuffer(data, np.uint8)
-    packed = np.zeros(len(raw), _U)
-    for back in range(ORDERS + 1):
-        packed[back:] |= raw[: len(raw) - back].astype(_U) << _U(8 * back)
+    """Every byte of the texts with what it is predicted from, and where each text begins.
+
+    One number holds the byte, the four bytes before it, and 24 bits of a hash
+    of the current word so far.
+    """
+    coded = [t.encode() + b"\0" for t in rows]
+    raw = np.frombuffer(bytes(4) + bytes(4).join(coded), np.uint8)
+    lengths = np.array([len(t) for t in coded])
+    packed = raw.astype(_U)
+    for back in range(1, 5):
+        packed[back:] |= raw[:-back].astype(_U) << _U(8 * back)
+    # Sums of bytes times growing powers give a word's hash as a difference,
+    # moved back to the first power.
+    power = np.full(len(raw), 0x9E3779B97F4A7C15, _U)
+    inverse = np.full(len(raw), pow(0x9E3779B97F4A7C15, -1, 2**64), _U)
+    power[0] = inverse[0] = 1
+    power, inverse = np.multiply.accumulate(power), np.multiply.accumulate(inverse)
+    before = np.concatenate([[_U(0)], np.cumsum((raw.astype(_U) + _U(1)) * power, dtype=_U)[:-1]])
+    place = np.arange(len(raw))
+    blank = (raw <= 32) & (place < len(raw) - 1)
+    begin = np.maximum.accumulate(np.concatenate([[0], np.where(blank, place + 1, 0)[:-1]]))
+    word = (before - before[begin]) * inverse[begin]
+    packed |= ((word ^ (word >> _U(29))) * _U(0xBF58476D1CE4E5B9)) >> _U(40) << _U(40)
     starts = np.cumsum([0, *lengths[:-1]])
     own = np.ones(len(raw), bool)
-    own[(starts + ORDERS * np.arange(len(rows)))[:, None] + np.arange(ORDERS)] = False
+    own[(starts + 4 * np.arange(len(rows)))[:, None] + np.arange(4)] = False
     return packed[own], starts
 
 
-def cells(own: np.ndarray, order: int, bit: int) -> np.ndarray:
-    """The table cell of each gram's context of `order` bytes and the bits of the byte before `bit`."""
-    context = (own >> _U(8)) & _U((1 << 8 * order) - 1)
+def contexts(own: np.ndarray) -> list[np.ndarray]:
+    """Hashes of what each gram's byte is predicted from: the last one to four bytes, and the word so far."""
+    found = []
+    for order in range(1, ORDERS + 1):
+        context = own >> _U(40) if order == ORDERS else (own >> _U(8)) & _U((1 << 8 * order) - 1)
+        h = context * _U(0x9E3779B97F4A7C15) + _U(order)
+        found.append((h ^ (h >> _U(32))) * _U(0xD6E8FEB86659FD93))
+    return found
+
+
+def cells(context: np.ndarray, own: np.ndarray, bit: int) -> np.ndarray:
+    """The table cell of each gram's context together with the bits of the byte before `bit`."""
     node = (own & _U(255) | _U(256)) >> _U(8 - bit)
-    h = (context * _U(0x9E3779B97F4A7C15) + node) * _U(0xD6E8FEB86659FD93) + _U(order)
-    h = (h ^ (h >> _U(32))) * _U(0xD6E8FEB86659FD93)
-    return (h >> _U(64 - CELL_BITS)).astype(np.int64)
+    return (((context + node * _U(0xC2B2AE3D27D4EB4F)) * _U(0x9FB21C651E98DF25)) >> _U(64 - CELL_BITS)).view(np.int64)
 
 
 def bits(own: np.ndarray, bit: int) -> np.ndarray:
@@ -74,29 +98,35 @@ class Mixer:
         self.table = table
         self.weights = np.full((8 * (ORDERS + 1), ORDERS), 0.3) if weights is None else weights
         self.levels = np.zeros((2, 8, LEVELS)) if levels is None else levels
-        self.known = np.zeros(2**20, _U)
-        self.values = np.zeros(2**20)
+        self.logits = np.log((table[1] + 0.05) / (table[0] + 0.05)).astype(np.float32)
+        self.seen = table.any(axis=0)
+        self.known = np.zeros(2**22, _U)
+        self.values = np.zeros(2**22, np.float32)
 
-    def inputs(self, own: np.ndarray, bit: int, without_self: bool) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, own: np.ndarray, hashes: list[np.ndarray], bit: int, without_self: bool) -> tuple[np.ndarray, np.ndarray]:
         """The predictions in the logistic domain, and the gate."""
         x, gate, one = np.empty((len(own), ORDERS)), np.zeros(len(own), np.int64), bits(own, bit)
-        for order in range(1, ORDERS + 1):
-            n = self.table[:, cells(own, order, bit)].astype(np.float64)
+        for order, context in enumerate(hashes, 1):
+            at = cells(context, own, bit)
             if without_self:
-                n[one, np.arange(len(own))] -= 1
-            x[:, order - 1] = np.log((n[1] + 0.05) / (n[0] + 0.05))
-            gate[n.sum(axis=0) > 0] = order
+                zeros, ones = self.table[0][at] - (1 - one), self.table[1][at] - one
+                x[:, order - 1] = np.log((ones + 0.05) / (zeros + 0.05))
+                gate[zeros + ones > 0] = order
+            else:
+                x[:, order - 1] = self.logits[at]
+                gate[self.seen[at]] = order
         return x, gate + bit * (ORDERS + 1)
 
     def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.clip((x * self.weights[gate]).sum(axis=1), -12, 12)
 
-    def learn(self, own: np.ndarray, counts: np.ndarray, rate: float = 0.02, step: int = 4096) -> None:
+    def learn(self, own: np.ndarray, counts: np.ndarray, rate: float = 0.1, step: int = 4096) -> None:
         """Goes through the grams once: predict, then correct the weights and the map."""
         for at in range(0, len(own), step):
             part, n = own[at : at + step], np.minimum(counts[at : at + step], 50)
+            hashes = contexts(part)
             for bit in range(8):
-                x, gate = self.inputs(part, bit, without_self=True)
+                x, gate = self.inputs(part, hashes, bit, without_self=True)
                 t, one = self.mixed(x, gate), bits(part, bit)
                 error = (one - 1 / (1 + np.exp(-t))) * n
                 mass = np.bincount(gate, n, len(self.weights)) + 1
@@ -109,9 +139,9 @@ class Mixer:
 
     def log10(self, own: np.ndarray) -> np.ndarray:
         """The log probability of each gram's last byte after the others."""
-        total = np.zeros(len(own))
+        total, hashes = np.zeros(len(own)), contexts(own)
         for bit in range(8):
-            t = self.mixed(*self.inputs(own, bit, without_self=False))
+            t = self.mixed(*self.inputs(own, hashes, bit, without_self=False))
             seen = self.levels[:, bit, self.level(t)]
             p = 1 / (1 + np.exp(-t))
             p = (p + (seen[1] + 8 * p) / (seen.sum(axis=0) + 8)) / 2
@@ -122,32 +152,42 @@ class Mixer:
         """The log10 probability of each text."""
         own, starts = grams(rows)
         distinct, at = np.unique(own, return_inverse=True)
-        slot = ((distinct * _U(0x9E3779B97F4A7C15)) >> _U(44)).astype(np.int64)
-        found = self.values[slot]
+        slot = ((distinct * _U(0x9E3779B97F4A7C15)) >> _U(42)).astype(np.int64)
+        found = self.values[slot].astype(np.float64)
         new = self.known[slot] != distinct + _U(1)
         found[new] = self.log10(distinct[new])
         self.known[slot[new]], self.values[slot[new]] = distinct[new] + _U(1), found[new]
         return np.add.reduceat(found[at], starts)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _counted(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct grams of a partition and their counts, handed on whenever `most` have gathered."""
+    own, counts = np.zeros(0, _U), np.zeros(0, np.int64)
     for batch in batches:
         for at in range(0, len(batch), 2000):
-            own, _ = grams(batch["text"].slice(at, 2000).to_pylist())
-            yield np.unique(own, return_counts=True)
+            new, n = np.unique(grams(batch["text"].slice(at, 2000).to_pylist())[0], return_counts=True)
+            place = np.searchsorted(own, new)
+            old = place < len(own)
+            old[old] = own[place[old]] == new[old]
+            counts[place[old]] += n[old]
+            own, counts = np.insert(own, place[~old], new[~old]), np.insert(counts, place[~old], n[~old])
+            if len(own) >= most:
+                yield own, counts
+                own, counts = np.zeros(0, _U), np.zeros(0, np.int64)
+    if len(own):
+        yield own, counts
 
 
 def count_table(training: DataFrame) -> np.ndarray:
-    """Zeros and ones in every cell, over all training texts: a table of fixed size, 16 MB."""
+    """Zeros and ones in every cell, over all training texts: a table of fixed size, 32 MB."""
     width = 2**CELL_BITS // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((2, 2**CELL_BITS), "<u4")
         for own, n in _counted(batches):
-            for bit in range(8):
-                one = bits(own, bit)
-                for order in range(1, ORDERS + 1):
-                    np.add.at(table, (one, cells(own, order, bit)), n.astype("<u4"))
+            for context in contexts(own):
+                for bit in range(8):
+                    np.add.at(table.reshape(-1), bits(own, bit) * 2**CELL_BITS + cells(context, own, bit), n.astype("<u4"))
         parts = [table[:, at : at + width].tobytes() for at in range(0, 2**CELL_BITS, width)]
         yield pa.RecordBatch.from_pydict({"segment": range(SEGMENTS), "counts": parts})
 
@@ -163,13 +203,17 @@ def count_table(training: DataFrame) -> np.ndarray:
 
     schema = "segment long, counts binary"
     table = np.zeros((2, 2**CELL_BITS), np.uint32)
-    for r in training.select("text").mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toLocalIterator():
+    for r in training.select("text").mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).collect():
         table[:, r.segment * width : (r.segment + 1) * width] = np.frombuffer(r.counts, "<u4").reshape(2, width)
     return table
 
 
-def train(training: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The count table, mixing weights and correction map of the given texts."""
+def train(training: DataFrame, mixing_texts: int = 20_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count table, mixing weights and correction map of the given texts.
+
+    The counts cover all texts. The weights and the map, some 800 numbers, are
+    fitted on about `mixing_texts` of them, chosen by a hash of their ids.
+    """
     table = count_table(training)
     shared = training.sparkSession.sparkContext.broadcast(table)
 
@@ -183,9 +227,11 @@ def train(training: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_pydict({"mass": [mass], "weights": [mixer.weights.ravel()], "levels": [mixer.levels.ravel()]})
 
     fresh = Mixer(table)
-    found = training.select("text").mapInArrow(learn, "mass long, weights array<double>, levels array<double>")
+    share = int(1_000_000 * min(1, mixing_texts / max(training.count(), 1)))
+    chosen = training.filter(F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1_000_000)) < share)
+    found = chosen.select("text").mapInArrow(learn, "mass long, weights array<double>, levels array<double>")
     weights, levels, mass = np.zeros(fresh.weights.size), np.zeros(fresh.levels.size), 0
-    for r in found.toLocalIterator():
+    for r in found.collect():
         weights, levels, mass = weights + r.mass * np.array(r.weights), levels + np.array(r.levels), mass + r.mass
     return table, (weights / mass).reshape(fresh.weights.shape) if mass else fresh.weights, levels.reshape(fresh.levels.shape)
 
@@ -216,8 +262,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def judge(table: pa.Table, counts: pa.Table) -> pa.Table:
         logs = dict(zip(counts["word"].to_pylist(), np.log10(counts["n"].to_numpy() + 0.5).tolist()))
         mixer, unknown, out = Mixer(*model.value), float(np.log10(0.5)), []
-        for at in range(0, len(table), 1000):
-            rows = table["text"].slice(at, 1000).to_pylist()
+        for at in range(0, len(table), 2500):
+            rows = table["text"].slice(at, 2500).to_pylist()
             for text, value in zip(rows, mixer.scores(rows).tolist()):
                 found = [logs.get(w) for w in text.encode().lower().split()]
                 known = [x for x in found if x is not None]

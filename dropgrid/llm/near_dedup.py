@@ -201,27 +201,19 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        waiting = materialize(likely(pairs, classes))
-        found = False
-        while not waiting.isEmpty():
-            # The likeliest pivot of each class first; most other pairs then lie within one component.
-            best = waiting.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-            links = materialize(linked(best, sets))
-            tested = best if tested is None else tested.union(best)
-            tested = materialize(tested)
-            if not links.isEmpty():
-                found = True
-                of = nodes.select("node", "component")
-                joined = links.join(_side(of, "a"), "a").join(_side(of, "b"), "b")
-                merged = components(joined.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
-                moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_to"))
-                nodes = nodes.join(moved, "component", "left")
-                nodes = materialize(nodes.select("node", "central", F.coalesce("_to", "component").alias("component")))
-            of = nodes.select("node", "component")
-            rest = waiting.join(tested, ["a", "b"], "left_anti").join(_side(of, "a"), "a").join(_side(of, "b"), "b")
-            waiting = materialize(rest.filter("a_component != b_component").select("a", "b", "estimate"))
-        if choice and not found:
-            return nodes.select("node", "component")
+        pairs = materialize(likely(pairs, classes))
+        links = materialize(linked(pairs, sets))
+        if links.isEmpty():
+            if choice:
+                return nodes.select("node", "component")
+            continue
+        tested = pairs if tested is None else tested.union(pairs)
+        of = nodes.select("node", "component")
+        joined = links.join(_side(of, "a"), "a").join(_side(of, "b"), "b")
+        merged = components(joined.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+        moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+        nodes = nodes.join(moved, "component", "left")
+        nodes = materialize(nodes.select("node", "central", F.coalesce("_to", "component").alias("component")))
     raise AssertionError("every choice of pivots found new links")
 
 
