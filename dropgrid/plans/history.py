@@ -42,9 +42,6 @@ MULTIPLIERS = sorted({config.WEATHER_NEUTRAL, *config.WEATHER_MULTIPLIER.values(
 DEPOT_VALUES = sorted({0, *config.DEPOT_PENALTY_MIN.values()})
 ROUTE_VALUES = sorted({0, *config.ROUTE_PENALTY_MIN.values()})
 
-# Largest grid the instants may be broadcast into without a size check failing.
-MAX_BROADCAST_INSTANTS = 200_000
-
 
 def thresholds(sla_minutes: int) -> list[int]:
     """Every remaining SLA allowance sla - depot - route that can occur."""
@@ -81,13 +78,9 @@ def instant_grid(groups: DataFrame, instants: DataFrame) -> DataFrame:
     """Every (instant, group) pair: the output grid of a history report.
 
     Both sides are reduced to dimension size (the instants, and one row per
-    warehouse or vehicle); the instants are broadcast only after their count
-    is checked, otherwise Spark plans the product itself.
+    warehouse or vehicle), and the product has exactly the report's rows.
     """
-    inst = instants.select("tick_id", "as_of")
-    if inst.count() <= MAX_BROADCAST_INSTANTS:
-        inst = F.broadcast(inst)
-    return groups.crossJoin(inst)
+    return groups.crossJoin(instants.select("tick_id", "as_of"))
 
 
 def _weather_and_depot(grid: DataFrame, fx: Effects) -> DataFrame:

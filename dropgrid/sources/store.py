@@ -44,7 +44,8 @@ def replace_table(df: DataFrame, target: str, location: str | None = None, parti
     """Replaces all rows of `target` with `df`; returns the number of rows written.
 
     Creates the namespace and the table if absent. The rows go to a new
-    version folder; the catalog then switches the table to it in one step.
+    version folder; the catalog then switches the table to it in one step. Rows
+    with other columns than the table had are switched with a new table entry.
     """
     spark = df.sparkSession
     ensure_namespace(spark, target)
@@ -53,10 +54,14 @@ def replace_table(df: DataFrame, target: str, location: str | None = None, parti
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    if spark.catalog.tableExists(target):
+    known = spark.catalog.tableExists(target)
+    shape = lambda schema: sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
+    if known and shape(spark.table(target).schema) == shape(df.schema):
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{version}'")
         spark.catalog.refreshTable(target)
     else:
+        if known:
+            spark.sql(f"DROP TABLE {target}")  # the entry only: the table is external and its folders stay
         spark.catalog.createTable(target, path=version, source="parquet", schema=df.schema)
     if partition_by:
         spark.catalog.recoverPartitions(target)

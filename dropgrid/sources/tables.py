@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import weakref
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -114,25 +115,28 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return type(a) is type(b) and a.simpleString() == b.simpleString()
 
 
-def scan_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Reads a Parquet table under its declared schema, without inferring or casting.
-
-    Only the file footers are read here; a column whose stored type differs
-    from the declared one raises `SchemaMismatch` instead of being cast.
-    The columns come back in declared order, so later projections still
-    prune the scan to the columns they use.
-    """
-    df = spark.read.parquet(location)
-    stored = {f.name: f.dataType for f in df.schema.fields}
+def check_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raises `SchemaMismatch` unless the file has every declared column with its declared type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for f in schema.fields:
         if f.name not in stored:
-            raise SchemaMismatch(f"{location}: missing column {f.name}")
+            raise SchemaMismatch(f"{path}: missing column {f.name}")
         if not _same_type(stored[f.name], f.dataType):
             raise SchemaMismatch(
-                f"{location}: column {f.name} is {stored[f.name].simpleString()}, "
-                f"declared {f.dataType.simpleString()}"
+                f"{path}: column {f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}"
             )
-    return df.select(*[f.name for f in schema.fields])
+
+
+def scan_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Reads a Parquet table under its declared schema, without inferring or casting.
+
+    The footers of all its files are read first; a column that is missing in
+    one of them, or stored as another type, raises `SchemaMismatch`.
+    """
+    df = spark.read.schema(schema).parquet(location)
+    with ThreadPool(16) as pool:
+        pool.map(lambda path: check_file(spark, path, schema), df.inputFiles())
+    return df
 
 
 @dataclass
@@ -153,16 +157,16 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema, listed afresh on every call.
 
-        The stored schema is checked once per session and path; later reads
-        pass the declared schema, which needs no footer read, and still see
-        files replaced since.
+        Each file's stored schema is checked once per session; files that came
+        since are checked on the next call.
         """
-        path = self.path(name)
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         checked = _CHECKED.setdefault(self.spark, set())
-        if path not in checked or self.refresh:
-            scan_table(self.spark, path, SCHEMAS[name])
-            checked.add(path)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        new = [f for f in df.inputFiles() if self.refresh or f not in checked]
+        for path in new:
+            check_file(self.spark, path, SCHEMAS[name])
+        checked.update(new)
+        return df
 
     @property
     def warehouses(self) -> DataFrame:

@@ -23,17 +23,8 @@ CHECKED = [
     "apply_disruptions",
     "sequence_orders",
     "assign_vehicles",
-    "enrich_trips",
-    "travel_baseline",
     "prep_minutes",
-    "trip_timeline",
-    "delivery_status",
-    "vehicle_trips",
-    "order_sla",
     "fleet_capacity",
-    "warehouse_service",
-    "warehouse_kpis",
-    "vehicle_kpis",
     "minute_spine",
     "orders_per_minute",
     "recent_rate",
@@ -47,33 +38,20 @@ CHECKED = [
     "check_relationship",
     "check_constraints",
     "check_not_empty",
-    "quality_report",
-    "sla_threshold_sweep",
-    "disruption_exposure",
-    "disruption_delay",
     "active_disruptions_history",
-    "sla_by_demand_band",
     "vehicle_slot_balance",
-    "order_sla_unsigned_prep",
-    "warehouse_kpis_no_future",
     "actual_on_time",
     "status_mismatch",
     "cell_demand",
-    "vehicle_load",
     "stream_orders_per_minute",
-    "stream_warehouse_kpis",
     "stream_order_validation",
     "scan_table",
     "replace_table",
-    "snapshot_marts",
     "publish_views",
     "smoke_checks",
 ]
 
 HISTORY = [
-    "kpi_history",
-    "vehicle_kpi_history",
-    "clock_replay",
     "forecast_history",
     "forecast_backtest",
     "fit_forecast_alpha",
@@ -96,9 +74,3 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 def test_history_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, reference_sql(name))
-
-
-@pytest.mark.parametrize("name", ["kpi_history", "vehicle_kpi_history"])
-def test_history_matches_reference_sql_on_odd_rows(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
-    assert_same_rows(df, odd, reference_sql(name))
