@@ -42,10 +42,10 @@ def join_instants_in_range(
     spread = rows.withColumn("_lo", lo).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
     # Only the hours between the first and the last instant matter; an interval
     # without an end would otherwise spread over millions of them.
-    hours = instants.agg(hour_key(F.min(ts_col)).alias("_first"), hour_key(F.max(ts_col)).alias("_last"))
-    first, last = F.greatest(hour_key(F.col("_lo")), F.col("_first")), F.least(hour_key(F.col("_hi")), F.col("_last"))
-    spread = spread.crossJoin(F.broadcast(hours)).filter(first <= last)  # one row
-    spread = spread.withColumn("_hk", F.explode(F.sequence(first, last))).drop("_first", "_last")
+    bound = lambda limit: instants.agg(hour_key(limit(ts_col))).scalar()
+    spread = spread.withColumn("_first", F.greatest(hour_key(F.col("_lo")), bound(F.min)))
+    spread = spread.withColumn("_last", F.least(hour_key(F.col("_hi")), bound(F.max))).filter("_first <= _last")
+    spread = spread.withColumn("_hk", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
     joined = spread.join(instant_keys(instants, ts_col), "_hk", "inner")
     t = F.col(ts_col)
     low_ok = (F.col("_lo") <= t) if lo_inclusive else (F.col("_lo") < t)
