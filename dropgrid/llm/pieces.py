@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dropgrid.llm.common import texts
-from dropgrid.llm.words import Units
+from dropgrid.llm.words import SHORT, Units, lengths_by_ending
 
 SPACE = "▁"
 
@@ -42,6 +43,7 @@ class PieceCodec:
         self.ids = {model.id_to_piece(i): i for i in normal}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        self.lengths = lengths_by_ending(self.ids)
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.written = [b""] * size
         for piece, i in self.ids.items():
@@ -64,7 +66,7 @@ class PieceCodec:
     def stay_apart(self, left: str, right: str) -> bool:
         known = self.apart.get((left, right))
         if known is None:
-            known = self.merged(left + right) == [left, right]
+            known = left + right not in self.ids and self.merged(left + right) == [left, right]
             if len(self.apart) < 500_000:
                 self.apart[left, right] = known
         return known
@@ -74,9 +76,10 @@ class PieceCodec:
         ends: dict[int, tuple[int, str]] = {0: (0, "")}  # position: where its last piece starts, and the piece
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if (piece in self.ids or end - start == 1) and start in ends and (not start or self.stay_apart(ends[start][1], piece)):
+            for length in self.lengths.get(text[max(0, end - 3) : end], SHORT):
+                start = end - length
+                piece = text[max(0, start) : end]
+                if start >= done and (piece in self.ids or length == 1) and start in ends and (not start or self.stay_apart(ends[start][1], piece)):
                     ends[end] = (start, piece)
                     break
             if end == len(text) or end - done >= 4 * self.longest:
@@ -107,6 +110,12 @@ class PieceCodec:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@cache
+def piece_codec(path: str) -> PieceCodec:
+    """One codec for all tasks of a worker process, so that later tasks find its units known."""
+    return PieceCodec(path)
+
+
 def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, n_pieces, ids, ids_crc32, round_trip) per row.
 
@@ -115,7 +124,7 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
+        codec = piece_codec(path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

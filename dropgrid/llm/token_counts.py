@@ -13,7 +13,11 @@ a text count as the tokenizers library counts them by default.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from dropgrid.llm.common import texts
-from dropgrid.llm.words import Units
+from dropgrid.llm.words import SHORT, Units, lengths_by_ending
+
+_BLANK_RUN = re.compile(r"\s\s")
 
 
 class PrefixCounter:
@@ -33,7 +39,7 @@ class PrefixCounter:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.longest = max(map(len, self.vocabulary))
+        self.lengths = lengths_by_ending(self.vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart: dict[tuple[str, str], bool] = {}
         self.units = Units(self.unit_steps)
@@ -51,7 +57,10 @@ class PrefixCounter:
         """The count at each prefix of a word written in the byte alphabet; item 0 is the empty prefix."""
         last, counts = [""], [0]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for length in self.lengths.get(word[max(0, end - 3) : end], SHORT):
+                start = end - length
+                if start < 0:
+                    continue
                 token = word[start:end]
                 if token in self.vocabulary and (not start or self.stay_apart(last[start], token)):
                     last.append(token)
@@ -65,6 +74,9 @@ class PrefixCounter:
 
         def add(word: str, text: str) -> int:
             by_byte = self.word_counts(word)
+            if text.isascii():
+                counts.extend([base + n for n in by_byte[1:]])
+                return by_byte[-1]
             at = 0
             for character in text:
                 at += len(character.encode())
@@ -77,6 +89,8 @@ class PrefixCounter:
             base += add(word, text)
             if text in ("'re", "'ve", "'ll"):  # cut short, the apostrophe is a word of its own
                 counts[start + 2] = before + 2
+        if not _BLANK_RUN.search(unit):
+            return counts
         # A prefix that ends within a run of blanks has the whole run so far as one word.
         start = 0
         while start < len(unit):
@@ -98,14 +112,20 @@ class PrefixCounter:
             counts = [0, *(len(self.tokenizer.encode(unit[:k], add_special_tokens=False)) for k in range(1, len(unit) + 1))]
         else:
             counts = self.unit_counts(unit)
-        return np.diff(np.array(counts)).astype(np.int8).tobytes()
+        return array("b", map(sub, counts[1:], counts)).tobytes()
+
+
+@cache
+def prefix_counter(path: str) -> PrefixCounter:
+    """One counter for all tasks of a worker process, so that later tasks find its units known."""
+    return PrefixCounter(path)
 
 
 def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, steps) per row; `path` is a tokenizers file that every executor can read."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(path)
+        counter = prefix_counter(path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -42,6 +43,16 @@ def mounted(folder: str) -> str:
     return uri.path
 
 
+@cache
+def encoder(path: str, end_id: int) -> tuple[str, Units]:
+    """The ids' NumPy type and the encoded units, kept for all tasks of a worker process."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 65_536 else "<u4"
+    return kind, Units(lambda unit: np.array(tokenizer.encode(unit, add_special_tokens=False).ids, kind).tobytes())
+
+
 def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int) -> DataFrame:
     """Encodes all texts with the tokenizers file `path`, each followed by `end_id`, into `folder`.
 
@@ -51,11 +62,7 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int) -> DataFr
     spark, target = docs.sparkSession, mounted(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 65_536 else "<u4"
-        units = Units(lambda unit: np.array(tokenizer.encode(unit, add_special_tokens=False).ids, kind).tobytes())
+        kind, units = encoder(path, end_id)
         end = np.array([end_id], kind).tobytes()
         os.makedirs(target, exist_ok=True)
         context = TaskContext.get()

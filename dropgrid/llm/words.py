@@ -9,16 +9,30 @@ can be reused wherever it occurs.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-#: Two blanks in a row, or a space at either end: these texts need the careful cut.
-_UNEVEN = re.compile(r"\s\s|^ | $")
+#: A space next to another blank: these texts need the careful cut, as do those with a space at either end.
+_UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 def cut(text: str) -> list[str]:
     """The units of a text; each but the first has lost the space in front of it."""
-    return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
+    uneven = text[:1] == " " or text[-1:] == " " or _UNEVEN.search(text)
+    return _CUT.split(text) if uneven else text.split(" ")
+
+
+#: Lengths to try for a token whose last three characters end no longer one.
+SHORT = (2, 1)
+
+
+def lengths_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """The lengths, longest first, that a token with given last three characters can have."""
+    found: dict[str, set[int]] = {}
+    for token in tokens:
+        if len(token) > 2:
+            found.setdefault(token[-3:], set(SHORT)).add(len(token))
+    return {ending: tuple(sorted(lengths, reverse=True)) for ending, lengths in found.items()}
 
 
 class UnitCache(dict):
