@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dropgrid import config
 from dropgrid.functions import band_weight, exact_mean, exact_ratio
+from dropgrid.session import materialize
 
 
 def sla_threshold_sweep(trips: DataFrame, thresholds: Sequence[int] = (30, 45, 60)) -> DataFrame:
@@ -36,23 +37,21 @@ def sla_threshold_sweep(trips: DataFrame, thresholds: Sequence[int] = (30, 45, 6
 def disruption_exposure(trips: DataFrame, impacts: DataFrame) -> DataFrame:
     """Trips and items each active, effective disruption touches.
 
-    Trips are first reduced to totals per scope: each warehouse, and 'all'
-    for a weather slowdown without a warehouse; and per drop-off cell for
-    closures. Each disruption then looks up the totals of its scope or cells
-    with an equi-join. No trip is ever paired with a disruption.
+    Trips are reduced once to totals per warehouse and drop-off cell, which
+    are stored. From them come the totals per scope (each warehouse, and 'all'
+    for a weather slowdown without a warehouse) and per cell, for closures.
+    Each disruption then looks up the totals of its scope or cells with an
+    equi-join. No trip is ever paired with a disruption.
     """
     active = impacts.filter(F.col("is_active") & F.col("event_type").isin(*config.EFFECTIVE_TYPES))
-    base = trips.select("pickup_warehouse_id", "dropoff_cell_id", "items")
-    per_wh = base.groupBy(F.col("pickup_warehouse_id").cast("string").alias("_scope")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("items").alias("items")
-    )
-    everywhere = per_wh.agg(F.sum("trips").alias("trips"), F.sum("items").alias("items")).select(
-        F.lit("all").alias("_scope"), "trips", "items"
+    base = materialize(
+        trips.groupBy("pickup_warehouse_id", "dropoff_cell_id").agg(F.count(F.lit(1)).alias("trips"), F.sum("items").alias("items"))
     )
+    totals = [F.sum("trips").alias("trips"), F.sum("items").alias("items")]
+    per_wh = base.groupBy(F.col("pickup_warehouse_id").cast("string").alias("_scope")).agg(*totals)
+    everywhere = base.agg(*totals).select(F.lit("all").alias("_scope"), "trips", "items")
     scopes = per_wh.unionByName(everywhere)
-    per_cell = base.groupBy(F.col("dropoff_cell_id").alias("_cell")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("items").alias("items")
-    )
+    per_cell = base.groupBy(F.col("dropoff_cell_id").alias("_cell")).agg(*totals)
 
     keys = ["event_id", "event_type", "severity"]
     is_global = (F.col("event_type") == config.WEATHER_SLOWDOWN) & F.col("affected_warehouse_id").isNull()
@@ -152,24 +151,17 @@ def vehicle_slot_balance(assigned: DataFrame, grid: DataFrame, vehicles: DataFra
     cells = grid.select(F.col("cell_id").alias("dropoff_cell_id")).distinct().withColumn("_c", F.lit(True))
     a = assigned.join(fleet, "vehicle_id", "left").join(cells, "dropoff_cell_id", "left")
     has_v, has_c = F.col("_v").isNotNull(), F.col("_c").isNotNull()
-    per_slot = a.groupBy("pickup_warehouse_id", "vehicle_index").agg(F.count(F.lit(1)).alias("_n"))
-    slots = per_slot.groupBy("pickup_warehouse_id").agg(
-        F.min("_n").alias("min_slot_orders"), F.max("_n").alias("max_slot_orders")
-    )
-    per_wh = a.groupBy("pickup_warehouse_id").agg(
+    per_slot = a.groupBy("pickup_warehouse_id", "vehicle_index").agg(
         F.count(F.lit(1)).alias("numbered_orders"),
         F.count_if(has_v & has_c).alias("trips"),
         F.count_if(~has_v).alias("without_vehicle"),
         F.count_if(has_v & ~has_c).alias("without_cell"),
     )
-    return per_wh.join(slots, "pickup_warehouse_id").select(
-        F.col("pickup_warehouse_id").alias("warehouse_id"),
-        "numbered_orders",
-        "trips",
-        "without_vehicle",
-        "without_cell",
-        "min_slot_orders",
-        "max_slot_orders",
+    counts = ["numbered_orders", "trips", "without_vehicle", "without_cell"]
+    return per_slot.groupBy(F.col("pickup_warehouse_id").alias("warehouse_id")).agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.min("numbered_orders").alias("min_slot_orders"),
+        F.max("numbered_orders").alias("max_slot_orders"),
     )
 
 
