@@ -41,6 +41,7 @@ class PrefixCounter:
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.lengths = lengths_by_ending(self.vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
         self.apart: dict[tuple[str, str], bool] = {}
         self.units = Units(self.unit_steps)
 
@@ -70,6 +71,9 @@ class PrefixCounter:
 
     def unit_counts(self, unit: str) -> list[int]:
         """The count at each prefix of a unit, by character."""
+        letters = unit.removeprefix(" ")
+        if letters.isascii() and letters.isalpha():  # a single word, and the byte alphabet has the same letters
+            return self.word_counts(unit.replace(" ", self.space))
         counts, base = [0], 0
 
         def add(word: str, text: str) -> int:

@@ -42,7 +42,7 @@ class UnitCache(dict):
     ones are in it by then, and memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[str], bytes], most: int = 600_000, longest: int = 64):
+    def __init__(self, compute: Callable[[str], bytes], most: int = 1_500_000, longest: int = 64):
         super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
 
