@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgrid.llm.common import texts
-from dropgrid.llm.words import Units
+from dropgrid.llm.words import ByteAlphabet, Units
 
 NO_ID = -(2**63)
 PARTS = "part long, kind string, n_docs long, n_tokens long"
@@ -50,7 +50,14 @@ def encoder(path: str, end_id: int) -> tuple[str, Units]:
 
     tokenizer = Tokenizer.from_file(path)
     kind = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 65_536 else "<u4"
-    return kind, Units(lambda unit: np.array(tokenizer.encode(unit, add_special_tokens=False).ids, kind).tobytes())
+    model, alphabet = tokenizer.model, ByteAlphabet(tokenizer)
+
+    def encode(unit: str) -> bytes:
+        if unit.removeprefix(" ").isalpha():  # one word, which needs no splitting
+            return np.array([t.id for t in model.tokenize(unit.translate(alphabet))], kind).tobytes()
+        return np.array(tokenizer.encode(unit, add_special_tokens=False).ids, kind).tobytes()
+
+    return kind, Units(encode)
 
 
 def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int) -> DataFrame:

@@ -22,8 +22,20 @@ def cut(text: str) -> list[str]:
     return _CUT.split(text) if uneven else text.split(" ")
 
 
+#: Words of Latin letters, and what stands between them without taking part in any of their tokens.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?&$#]+\n?|\n")
+
+
+def parts(unit: str) -> list[str]:
+    """The words and marks of a plain unit, which have tokens of their own; any other unit stays whole."""
+    found = _PARTS.findall(unit)
+    return found if sum(map(len, found)) == len(unit) and "\n\n" not in unit else [unit]
+
+
 #: Lengths to try for a token whose last three characters end no longer one.
 SHORT = (2, 1)
+#: What is known of the first so many characters of a word is reused for all words that begin so.
+STEM = 6
 
 
 def lengths_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
@@ -35,6 +47,18 @@ def lengths_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
     return {ending: tuple(sorted(lengths, reverse=True)) for ending, lengths in found.items()}
 
 
+class ByteAlphabet(dict):
+    """Translates letters and the space to the characters that a byte-level tokenizer writes for their bytes."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(word for word, _ in self.split(chr(code)))
+        return self[code]
+
+
 class UnitCache(dict):
     """Results for units, computed at first use and kept for up to `most` short units.
 
@@ -54,11 +78,19 @@ class UnitCache(dict):
 
 
 class Units:
-    """Joins the results of a text's units; `compute` gets a unit with its space."""
+    """Joins the results of a text's units; `compute` gets a unit with its space, or a part of one."""
 
     def __init__(self, compute: Callable[[str], bytes]):
-        self.first = UnitCache(compute, most=50_000)
-        self.later = UnitCache(lambda unit: compute(" " + unit))
+        self.compute = compute
+        self.first = UnitCache(lambda unit: self.by_part(unit, ""), most=300_000)
+        self.later = UnitCache(lambda unit: self.by_part(unit, " "))
+
+    def by_part(self, unit: str, space: str) -> bytes:
+        """The result of a unit after `space`, with those of its parts reused."""
+        head, *rest = parts(unit) or [unit]
+        if not rest:
+            return self.compute(space + head)
+        return (self.later if space else self.first)[head] + b"".join(map(self.first.__getitem__, rest))
 
     def of(self, text: str) -> bytes:
         """The joined bytes for all units of `text`, none for an empty text."""
