@@ -43,13 +43,14 @@ def raw_words(text: Column) -> Column:
     """The lower-case words of a text, with a mark in front of names, numbers and units.
 
     A name is a capitalised word that follows another word of its sentence; a
-    unit is a word of UNITS that follows a number.
+    unit is a word of UNITS that follows a number. Each pattern starts with what
+    is rare in a text, so that most places are passed over at once.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
-    marked = F.regexp_replace(marked, r"(?<=\p{N})[.,](?=\p{N})", "")
-    marked = F.regexp_replace(marked, rf"(?<=\p{{N}} ?)(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f" {UNIT}")
-    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])(?=\p{N}+(?![\p{L}\p{N}]))", NUMBER)
-    return F.filter(F.split(F.lower(marked), r"[^\p{L}\p{N}\x01-\x03]+"), lambda w: w != "")
+    marked = F.regexp_replace(text, r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", f" {NAME}")
+    marked = F.regexp_replace(marked, r"[.,](?<=\p{N}.)(?=\p{N})", "")
+    marked = F.regexp_replace(marked, rf"(\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
+    marked = F.regexp_replace(marked, r"(?=\p{N})(?<![\p{L}\p{N}])(?=\p{N}+(?![\p{L}\p{N}]))", NUMBER)
+    return F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{N}\x01-\x03]+"), "")
 
 
 def template(words: Column) -> Column:
@@ -71,13 +72,17 @@ def window_starts(words: Column, stride: int) -> Column:
 
 def windows(rows: DataFrame) -> DataFrame:
     """Every window of `split_words` rows: `at` (from 1), `hash`, and its raw words in place of the document's."""
-    every = rows.select("*", F.explode(window_starts(F.col("words"), 1)).alias("at"))
-    part = F.slice("words", F.col("at"), WINDOW)
-    telling = F.size(F.filter(part, lambda w: w > UNIT)) >= LEAST_WORDS
-    return every.select(
-        *[c for c in rows.columns if c not in ("raw", "words")],
-        "at", F.xxhash64(part).alias("hash"), F.slice("raw", F.col("at"), WINDOW).alias("raw"), telling.alias("telling"),
+    # Made inside the document's row: after an explode, each window would carry the whole text along.
+    window = lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice("words", i, WINDOW)).alias("hash"), F.slice("raw", i, WINDOW).alias("raw")
     )
+    every = F.transform(window_starts(F.col("words"), 1), window)
+    return rows.select(*[c for c in rows.columns if c not in ("raw", "words")], F.inline(every))
+
+
+def telling(raw: Column) -> Column:
+    """Whether a window has enough words that are not names, numbers or units."""
+    return F.size(F.filter(raw, lambda w: w >= "\x04")) >= LEAST_WORDS
 
 
 def same_slots(a: Column, b: Column) -> Column:
@@ -99,8 +104,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     probes = split_words(t).select("doc_id", F.explode(probe).alias("hash"))
     suspects = probes.join(hashes, "hash", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     again = windows(split_words(t.join(suspects, t["doc_id"].eqNullSafe(suspects["_id"]), "left_semi")))
-    known = items.filter("telling").select("hash", "item_id", F.col("at").alias("item_at"), F.col("raw").alias("item_raw"))
-    hits = again.join(known, "hash").filter(same_slots(F.col("raw"), F.col("item_raw")))
+    known = items.filter(telling(F.col("raw"))).select("hash", "item_id", F.col("at").alias("item_at"), F.col("raw").alias("item_raw"))
+    hits = again.join(hashes, "hash", "left_semi").join(known, "hash").filter(same_slots(F.col("raw"), F.col("item_raw")))
     # Windows that follow each other in both texts have the same distance and,
     # numbered in order, the same difference between place and number.
     line = ["doc_id", "item_id", F.col("at") - F.col("item_at")]
