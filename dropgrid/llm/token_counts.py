@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from dropgrid.llm.common import texts
-from dropgrid.llm.words import SHORT, Units, lengths_by_ending
+from dropgrid.llm.words import SHORT, STEM, ByteAlphabet, Units, lengths_by_ending
 
 _BLANK_RUN = re.compile(r"\s\s")
 
@@ -41,7 +41,8 @@ class PrefixCounter:
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.lengths = lengths_by_ending(self.vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+        self.alphabet = ByteAlphabet(self.tokenizer)
+        self.stems: dict[str, tuple[list[str], list[int]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.units = Units(self.unit_steps)
 
@@ -56,24 +57,33 @@ class PrefixCounter:
 
     def word_counts(self, word: str) -> list[int]:
         """The count at each prefix of a word written in the byte alphabet; item 0 is the empty prefix."""
-        last, counts = [""], [0]
-        for end in range(1, len(word) + 1):
+        stem = self.stems.get(word[:STEM])
+        last, counts = (stem[0].copy(), stem[1].copy()) if stem else ([""], [0])
+        vocabulary, apart = self.vocabulary, self.apart
+        for end in range(len(counts), len(word) + 1):
             for length in self.lengths.get(word[max(0, end - 3) : end], SHORT):
                 start = end - length
                 if start < 0:
                     continue
                 token = word[start:end]
-                if token in self.vocabulary and (not start or self.stay_apart(last[start], token)):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+                if token not in vocabulary:
+                    continue
+                if start:
+                    known = apart.get((last[start], token))
+                    if not (self.stay_apart(last[start], token) if known is None else known):
+                        continue
+                last.append(token)
+                counts.append(counts[start] + 1)
+                break
+            if end == STEM and len(self.stems) < 200_000:
+                self.stems[word[:STEM]] = last.copy(), counts.copy()
         return counts
 
     def unit_counts(self, unit: str) -> list[int]:
         """The count at each prefix of a unit, by character."""
         letters = unit.removeprefix(" ")
         if letters.isascii() and letters.isalpha():  # a single word, and the byte alphabet has the same letters
-            return self.word_counts(unit.replace(" ", self.space))
+            return self.word_counts(unit.translate(self.alphabet))
         counts, base = [0], 0
 
         def add(word: str, text: str) -> int:
