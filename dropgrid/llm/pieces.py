@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dropgrid.llm.common import texts
-from dropgrid.llm.words import SHORT, Units, lengths_by_ending
+from dropgrid.llm.words import SHORT, STEM, Units, lengths_by_ending
 
 SPACE = "▁"
 
@@ -51,6 +51,7 @@ class PieceCodec:
         for value, i in self.bytes.items():
             self.written[i] = bytes([value])
         self.apart: dict[tuple[str, str], bool] = {}
+        self.stems: dict[str, dict[int, tuple[int, str]]] = {}
         self.units = Units(self.unit_ids)
 
     def merged(self, text: str) -> list[str]:
@@ -73,15 +74,19 @@ class PieceCodec:
 
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a text, each as soon as it is certain."""
-        ends: dict[int, tuple[int, str]] = {0: (0, "")}  # position: where its last piece starts, and the piece
+        stem = self.stems.get(text[:STEM]) if len(text) > STEM else None
+        # position: where its last piece starts, and the piece
+        ends: dict[int, tuple[int, str]] = dict(stem) if stem else {0: (0, "")}
         done = 0
-        for end in range(1, len(text) + 1):
+        for end in range(STEM + 1 if stem else 1, len(text) + 1):
             for length in self.lengths.get(text[max(0, end - 3) : end], SHORT):
                 start = end - length
                 piece = text[max(0, start) : end]
                 if start >= done and (piece in self.ids or length == 1) and start in ends and (not start or self.stay_apart(ends[start][1], piece)):
                     ends[end] = (start, piece)
                     break
+            if end == STEM and len(self.stems) < 200_000:
+                self.stems[text[:STEM]] = dict(ends)
             if end == len(text) or end - done >= 4 * self.longest:
                 last = [end] if end == len(text) else [p for p in range(end - self.longest + 1, end + 1) if p in ends]
                 while len(set(last)) > 1:  # walk the latest path back until all meet
