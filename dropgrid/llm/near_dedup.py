@@ -7,9 +7,13 @@ compared. Classes that agree in all five registers of one of 48 bands meet in
 a bucket. There every class is compared with one pivot, never with all others:
 first by the Jaccard similarity that the registers suggest, corrected for
 chance agreement, then on the full sets. Groups that a bucket still keeps
-apart are compared with further pivots until a new choice of pivots finds no
-more links. At the least linked similarity, 0.75, two classes share a bucket
-with a probability above 0.9999.
+apart are compared with further pivots until a new choice of pivots finds
+hardly any links. Pivots join large groups cheaply, but cannot rule out links between
+the others. So the classes of buckets that still hold several groups are then
+searched for all remaining links: sets of the least similarity share one of
+their rarest shingles, and all classes of different groups that do so are
+compared. At the least linked similarity, 0.75, two classes share a bucket with
+a probability above 0.9999.
 
 Words are runs of characters other than blanks, with A-Z in lower case. A text
 of fewer than five words has one shingle, all of it; an empty or null text has
@@ -20,6 +24,7 @@ and kept, with no component. Rows that repeat an id belong to one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +43,8 @@ BANDS = 48
 LEAST_PERCENT = 75
 #: Pairs whose sketches suggest less than this are not verified: more than four standard errors below the limit.
 LEAST_ESTIMATE = 0.55
+#: Shingles are ordered by how often their cell occurs. Shared cells cost time, never a link.
+ORDER_CELLS = 2**22
 
 _random = np.random.default_rng(20)
 _TIMES = _random.integers(2**63, size=REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -181,6 +188,79 @@ def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return wanted.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def cell_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each cell occur in the sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.concatenate([np.frombuffer(s.as_py(), np.uint64) for s in batch["shingles"]] or [np.zeros(0, np.uint64)])
+            cells, counts = np.unique((own % np.uint64(ORDER_CELLS)).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts})
+
+    # A cell that occurs once is as rare as one that is not listed.
+    found = sets.select("shingles").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    counts = np.zeros(ORDER_CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(sets: DataFrame) -> DataFrame:
+    """(node, n, shingle, place, short): the rarest shingles of each set, one of which any linked set shares.
+
+    With a set of at least its own size a set must share more than with a
+    smaller one, so fewer of its shingles (`short`) have to be looked at.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(cell_counts(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                chosen, sizes, short = [], [], []
+                for s in part["shingles"]:
+                    own = np.frombuffer(s.as_py(), np.uint64)
+                    own = own[np.lexsort((own, counts.value[own % np.uint64(ORDER_CELLS)]))]
+                    chosen.append(own[: len(own) - -(-LEAST_PERCENT * len(own) // 100) + 1])
+                    sizes.append(len(own))
+                    short.append(np.arange(len(chosen[-1])) <= len(own) - -(-2 * LEAST_PERCENT * len(own) // (100 + LEAST_PERCENT)))
+                lengths = np.array(list(map(len, chosen)))
+                columns = {"node": np.repeat(part["node"].to_numpy(), lengths), "n": np.repeat(np.array(sizes), lengths), "shingle": np.concatenate(chosen).view(np.int64)}
+                columns |= {"place": np.concatenate([np.arange(n) for n in lengths]), "short": np.concatenate(short)}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return sets.select("node", "shingles").mapInArrow(run, "node long, n long, shingle long, place long, short boolean")
+
+
+def remaining_pairs(shared: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can still be linked, among the classes of mixed buckets."""
+    members = shared.select("key", "node").join(nodes.select("node", "component"), "node")
+    mixed = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    open_nodes = members.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct()
+    found = materialize(rarest(sets).join(open_nodes, "node"))
+    several = found.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    found = materialize(found.join(several.select("shingle"), "shingle", "left_semi"))
+    # By way of the other components of a shingle, so that the members of a large group never meet each other.
+    others = found.select("shingle", F.col("component").alias("other")).distinct()
+    a = found.filter("short").select("shingle", F.col("node").alias("a"), "component", F.col("n").alias("a_n"), F.col("place").alias("a_place"))
+    a = a.join(others, "shingle").filter("component != other").drop("component")
+    b = found.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"))
+    # If this is the first shingle that both have, they share at most the rest of either.
+    common = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    enough = common * (100 + LEAST_PERCENT) >= (F.col("a_n") + F.col("b_n")) * LEAST_PERCENT
+    ordered = F.struct("a_n", "a") < F.struct(F.col("b_n").alias("a_n"), F.col("b").alias("a"))
+    return a.join(b, ["shingle", "other"]).filter(ordered & enough).select("a", "b").distinct()
+
+
+def merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """`nodes` with the components joined that the links (a, b) connect."""
+    of = nodes.select("node", "component")
+    joined = links.join(_side(of, "a"), "a").join(_side(of, "b"), "b")
+    merged = components(joined.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+    nodes = nodes.join(moved, "component", "left")
+    return materialize(nodes.select("node", "central", F.coalesce("_to", "component").alias("component")))
+
+
 def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, component) of all classes that are linked with others."""
     shared = materialize(buckets(classes))
@@ -189,8 +269,8 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     central = shared.groupBy("node").agg(F.sum("size").alias("central"))
     nodes = materialize(central.withColumn("component", F.col("node")))
     sets = materialize(full_sets(docs, nodes))
-    tested = None
-    for choice in range(10**6):
+    tested, size = None, nodes.count()
+    for choice in count():
         rank = F.col("central") if choice == 0 else F.xxhash64("node", F.lit(choice))
         members = shared.select("key", "node").join(nodes.select("node", "component", rank.alias("rank")), "node")
         pivots = members.groupBy("key").agg(
@@ -203,18 +283,15 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(likely(pairs, classes))
         links = materialize(linked(pairs, sets))
-        if links.isEmpty():
+        # So few links are left to the last search: even if all are of one group, its pairs are no more than the classes.
+        if links.count() ** 2 <= size:
             if choice:
-                return nodes.select("node", "component")
+                break
             continue
         tested = pairs if tested is None else tested.union(pairs)
-        of = nodes.select("node", "component")
-        joined = links.join(_side(of, "a"), "a").join(_side(of, "b"), "b")
-        merged = components(joined.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
-        moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_to"))
-        nodes = nodes.join(moved, "component", "left")
-        nodes = materialize(nodes.select("node", "central", F.coalesce("_to", "component").alias("component")))
-    raise AssertionError("every choice of pivots found new links")
+        nodes = merge(nodes, links)
+    links = materialize(linked(materialize(likely(remaining_pairs(shared, nodes, sets), classes)), sets))
+    return (nodes if links.isEmpty() else merge(nodes, links)).select("node", "component")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
