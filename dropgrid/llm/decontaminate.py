@@ -13,8 +13,8 @@ such passage covers a window that starts at a multiple of five, so the search
 through all documents looks at every fifth window only and misses none.
 
 Items of fewer than eight words are no evidence and never match. A null text
-is an empty text; rows that share a doc_id are one document; a text without
-any match is clean.
+is an empty text; rows that share a doc_id are one document, which holds what
+any of its texts holds; a text without any match is clean.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ def same_slots(a: Column, b: Column) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows): the benchmark items that each contaminated document holds."""
-    items = windows(split_words(benchmark.select("item_id", F.coalesce(benchmark["text"], F.lit("")).alias("text")))).persist()
-    needed = items.groupBy("item_id").agg(F.least(F.count("*"), F.lit(RUN_WINDOWS)).alias("needed"))
+    rows = benchmark.select("item_id", F.coalesce(benchmark["text"], F.lit("")).alias("text")).distinct()
+    items = windows(split_words(rows.withColumn("item_text", F.xxhash64("text")))).persist()
+    needed = items.groupBy("item_id", "item_text").agg(F.least(F.count("*"), F.lit(RUN_WINDOWS)).alias("needed"))
     size, stride = items.agg(F.count("*")).first()[0], needed.agg(F.min("needed")).first()[0] or 1
     hashes = items.select("hash").distinct()
     if size <= BROADCAST_WINDOWS:
@@ -103,16 +104,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     probe = F.transform(window_starts(F.col("words"), stride), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
     probes = split_words(t).select("doc_id", F.explode(probe).alias("hash"))
     suspects = probes.join(hashes, "hash", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
-    again = windows(split_words(t.join(suspects, t["doc_id"].eqNullSafe(suspects["_id"]), "left_semi")))
-    known = items.filter(telling(F.col("raw"))).select("hash", "item_id", F.col("at").alias("item_at"), F.col("raw").alias("item_raw"))
+    suspected = t.join(suspects, t["doc_id"].eqNullSafe(suspects["_id"]), "left_semi")
+    again = windows(split_words(suspected.withColumn("doc_text", F.xxhash64("text"))))
+    known = items.filter(telling(F.col("raw"))).select(
+        "hash", "item_id", "item_text", F.col("at").alias("item_at"), F.col("raw").alias("item_raw")
+    )
     hits = again.join(hashes, "hash", "left_semi").join(known, "hash").filter(same_slots(F.col("raw"), F.col("item_raw")))
     # Windows that follow each other in both texts have the same distance and,
-    # numbered in order, the same difference between place and number.
-    line = ["doc_id", "item_id", F.col("at") - F.col("item_at")]
-    hits = hits.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*line).orderBy("at")))
-    runs = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("distance"), "run").agg(F.count("*").alias("windows"))
+    # numbered in order, the same difference between place and number. Windows
+    # of a repeated document row get equal numbers.
+    line = ["doc_id", "doc_text", "item_id", "item_text", "distance"]
+    hits = hits.withColumn("distance", F.col("at") - F.col("item_at"))
+    hits = hits.withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*line).orderBy("at")))
+    runs = hits.groupBy(*line, "run").agg((F.max("at") - F.min("at") + 1).alias("windows"))
     return (
-        runs.join(needed, "item_id")
+        runs.join(needed, ["item_id", "item_text"])
         .filter(F.col("windows") >= F.col("needed"))
         .groupBy("doc_id", "item_id")
         .agg(F.max("windows").alias("windows"))
