@@ -12,7 +12,9 @@ it, which is a passage of twelve words (or all windows of a shorter item). Any
 such passage covers a window that starts at a multiple of five, so the search
 through all documents looks at every fifth window only and misses none.
 
-Items of fewer than eight words are no evidence and never match. A null text
+Windows with few ordinary words say too little as templates and match only by
+their raw words. Items of fewer than eight words match by all their raw words
+in order; an item without words never matches. A null text
 is an empty text; rows that share a doc_id are one document, which holds what
 any of its texts holds; a text without any match is clean.
 """
@@ -27,7 +29,7 @@ from dropgrid.llm.common import texts, with_computed
 WINDOW = 8
 #: So many windows must follow each other.
 RUN_WINDOWS = 5
-#: Windows with fewer ordinary words than this say too little.
+#: Windows with fewer ordinary words than this say too little as templates.
 LEAST_WORDS = 4
 #: A benchmark of up to so many windows is sent to every executor (24 bytes each); a larger one is joined by exchange.
 BROADCAST_WINDOWS = 500_000
@@ -70,19 +72,33 @@ def window_starts(words: Column, stride: int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def windows(rows: DataFrame) -> DataFrame:
-    """Every window of `split_words` rows: `at` (from 1), `hash`, and its raw words in place of the document's."""
+def window_hash(i: Column) -> Column:
+    """The hash of the window at `i`: of its template, or of its raw words if few of them are ordinary."""
+    words = F.slice("words", i, WINDOW)
+    telling = F.size(F.filter(words, lambda w: w >= "\x04")) >= LEAST_WORDS
+    return F.when(telling, F.xxhash64(words)).otherwise(F.xxhash64(F.slice("raw", i, WINDOW)))
+
+
+def short_starts(length: int) -> Column:
+    """Every position at which `length` words begin."""
+    last = F.size("raw") - length + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def windows(rows: DataFrame, short: list[int]) -> DataFrame:
+    """Every window of `split_words` rows: `at` (from 1), `hash`, and its raw words in place of the document's.
+
+    Runs of as many words as `short` lists are added, hashed by their raw words.
+    """
     # Made inside the document's row: after an explode, each window would carry the whole text along.
-    window = lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("words", i, WINDOW)).alias("hash"), F.slice("raw", i, WINDOW).alias("raw")
-    )
-    every = F.transform(window_starts(F.col("words"), 1), window)
-    return rows.select(*[c for c in rows.columns if c not in ("raw", "words")], F.inline(every))
+    window = lambda i: F.struct(i.alias("at"), window_hash(i).alias("hash"), F.slice("raw", i, WINDOW).alias("raw"))
 
+    def part(length: int) -> Column:
+        own = lambda i: F.slice("raw", i, length)
+        return F.transform(short_starts(length), lambda i: F.struct(i.alias("at"), F.xxhash64(own(i)).alias("hash"), own(i).alias("raw")))
 
-def telling(raw: Column) -> Column:
-    """Whether a window has enough words that are not names, numbers or units."""
-    return F.size(F.filter(raw, lambda w: w >= "\x04")) >= LEAST_WORDS
+    every = F.concat(F.transform(window_starts(F.col("words"), 1), window), *map(part, short))
+    return rows.select(*[c for c in rows.columns if c not in ("raw", "words")], F.inline(every))
 
 
 def same_slots(a: Column, b: Column) -> Column:
@@ -94,19 +110,26 @@ def same_slots(a: Column, b: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows): the benchmark items that each contaminated document holds."""
     rows = benchmark.select("item_id", F.coalesce(benchmark["text"], F.lit("")).alias("text")).distinct()
-    items = windows(split_words(rows.withColumn("item_text", F.xxhash64("text")))).persist()
-    needed = items.groupBy("item_id", "item_text").agg(F.least(F.count("*"), F.lit(RUN_WINDOWS)).alias("needed"))
-    size, stride = items.agg(F.count("*")).first()[0], needed.agg(F.min("needed")).first()[0] or 1
+    rows = split_words(rows.withColumn("item_text", F.xxhash64("text"))).withColumn("size", F.size("raw")).persist()
+    short = sorted(r[0] for r in rows.filter(F.col("size").between(1, WINDOW - 1)).select("size").distinct().collect())
+    items = windows(rows.filter(F.col("size") >= WINDOW), []).drop("size")
+    for length in short:
+        items = items.union(windows(rows.filter(F.col("size") == length), [length]).drop("size"))
+    items = items.persist()
+    enough = F.least(F.greatest(F.col("size") - WINDOW + 1, F.lit(1)), F.lit(RUN_WINDOWS))
+    needed = rows.select("item_id", "item_text", enough.alias("needed"))
+    size, stride = items.count(), rows.filter(F.col("size") >= WINDOW).agg(F.min(enough)).first()[0] or 1
     hashes = items.select("hash").distinct()
     if size <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     t = texts(docs)
-    probe = F.transform(window_starts(F.col("words"), stride), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
+    part = lambda length: F.transform(short_starts(length), lambda i: F.xxhash64(F.slice("raw", i, length)))
+    probe = F.concat(F.transform(window_starts(F.col("words"), stride), window_hash), *map(part, short))
     probes = split_words(t).select("doc_id", F.explode(probe).alias("hash"))
     suspects = probes.join(hashes, "hash", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     suspected = t.join(suspects, t["doc_id"].eqNullSafe(suspects["_id"]), "left_semi")
-    again = windows(split_words(suspected.withColumn("doc_text", F.xxhash64("text"))))
-    known = items.filter(telling(F.col("raw"))).select(
+    again = windows(split_words(suspected.withColumn("doc_text", F.xxhash64("text"))), short)
+    known = items.select(
         "hash", "item_id", "item_text", F.col("at").alias("item_at"), F.col("raw").alias("item_raw")
     )
     hits = again.join(hashes, "hash", "left_semi").join(known, "hash").filter(same_slots(F.col("raw"), F.col("item_raw")))
