@@ -44,11 +44,13 @@ NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 def raw_words(text: Column) -> Column:
     """The lower-case words of a text, with a mark in front of names, numbers and units.
 
-    A name is a capitalised word that follows another word of its sentence; a
-    unit is a word of UNITS that follows a number. Each pattern starts with what
-    is rare in a text, so that most places are passed over at once.
+    Every capitalised word counts as a name, also at the beginning of a sentence:
+    many questions begin with one, and a word's mark must not depend on what
+    stands around a copied passage. A unit is a word of UNITS that follows a
+    number. Each pattern starts with what is rare in a text, so that most places
+    are passed over at once.
     """
-    marked = F.regexp_replace(text, r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", f" {NAME}")
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])", NAME)
     marked = F.regexp_replace(marked, r"[.,](?<=\p{N}.)(?=\p{N})", "")
     marked = F.regexp_replace(marked, rf"(\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
     marked = F.regexp_replace(marked, r"(?=\p{N})(?<![\p{L}\p{N}])(?=\p{N}+(?![\p{L}\p{N}]))", NUMBER)
@@ -72,11 +74,16 @@ def window_starts(words: Column, stride: int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
+def plain(raw: Column) -> Column:
+    """Raw words as one text without marks."""
+    return F.translate(F.array_join(raw, " "), NAME + NUMBER + UNIT, "")
+
+
 def window_hash(i: Column) -> Column:
     """The hash of the window at `i`: of its template, or of its raw words if few of them are ordinary."""
     words = F.slice("words", i, WINDOW)
     telling = F.size(F.filter(words, lambda w: w >= "\x04")) >= LEAST_WORDS
-    return F.when(telling, F.xxhash64(words)).otherwise(F.xxhash64(F.slice("raw", i, WINDOW)))
+    return F.when(telling, F.xxhash64(words)).otherwise(F.xxhash64(plain(F.slice("raw", i, WINDOW))))
 
 
 def short_starts(length: int) -> Column:
@@ -95,7 +102,7 @@ def windows(rows: DataFrame, short: list[int]) -> DataFrame:
 
     def part(length: int) -> Column:
         own = lambda i: F.slice("raw", i, length)
-        return F.transform(short_starts(length), lambda i: F.struct(i.alias("at"), F.xxhash64(own(i)).alias("hash"), own(i).alias("raw")))
+        return F.transform(short_starts(length), lambda i: F.struct(i.alias("at"), F.xxhash64(plain(own(i))).alias("hash"), own(i).alias("raw")))
 
     every = F.concat(F.transform(window_starts(F.col("words"), 1), window), *map(part, short))
     return rows.select(*[c for c in rows.columns if c not in ("raw", "words")], F.inline(every))
@@ -123,7 +130,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if size <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     t = texts(docs)
-    part = lambda length: F.transform(short_starts(length), lambda i: F.xxhash64(F.slice("raw", i, length)))
+    part = lambda length: F.transform(short_starts(length), lambda i: F.xxhash64(plain(F.slice("raw", i, length))))
     probe = F.concat(F.transform(window_starts(F.col("words"), stride), window_hash), *map(part, short))
     probes = split_words(t).select("doc_id", F.explode(probe).alias("hash"))
     suspects = probes.join(hashes, "hash", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
@@ -132,7 +139,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = items.select(
         "hash", "item_id", "item_text", F.col("at").alias("item_at"), F.col("raw").alias("item_raw")
     )
-    hits = again.join(hashes, "hash", "left_semi").join(known, "hash").filter(same_slots(F.col("raw"), F.col("item_raw")))
+    hits = again.join(hashes, "hash", "left_semi").join(known, "hash")
+    hits = hits.filter(same_slots(F.col("raw"), F.col("item_raw")) | (plain(F.col("raw")) == plain(F.col("item_raw"))))
     # Windows that follow each other in both texts have the same distance and,
     # numbered in order, the same difference between place and number. Windows
     # of a repeated document row get equal numbers.
