@@ -1,7 +1,7 @@
 """Toxicity from class-conditional Kneser-Ney models of words' characters.
 
 Each class, toxic and ordinary, has a model of the next character of a word
-given the word so far (up to eight characters). Absolute discounting moves
+given the word so far (up to eight characters, fewer where a class lacks them). Absolute discounting moves
 mass from what a class has seen to a model of both classes together, itself
 smoothed by the number of distinct words that continue a context, so a rare
 expression that says nothing about the class scores alike under both. A
@@ -16,6 +16,7 @@ no evidence. Texts are scored whole; copies of a text score alike.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,12 +28,44 @@ from pyspark.sql import functions as F
 from dropgrid.llm.common import remainder, texts
 
 CONTEXT = 8
+#: Lengths of the contexts that are tried where the longest is unknown.
+SHORTER = (3,)
 LONGEST_WORD = 24
 DISCOUNT = 0.95
+#: Text up to the next punctuation mark. Marks belong to what they follow.
+UNMARKED = re.compile(r"[^!-/:-@\[-`{-~\u2010-\u205e\u3001-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 #: Evidence of a word counts above each of these levels.
 LEVELS = (0.0, 1.0, 2.0, 4.0)
 
 
+def pieces(word: str) -> list[str]:
+    """A word between blanks; a long one as several pieces, which together hold all of it.
+
+    Long words, such as whole sentences of scripts without blanks, are split
+    after punctuation. What is still long is cut, and each later piece begins
+    with the characters before it as its context instead of a blank.
+    """
+    if len(word) <= LONGEST_WORD:
+        return [f" {word} "]
+    starts = [0, *(m.start() for m in UNMARKED.finditer(word) if m.start()), len(word)]
+    found = []
+    for a, b in zip(starts, starts[1:]):
+        marked = f" {word[a:b]} "
+        found.append(marked[: LONGEST_WORD + 2])
+        found += [marked[at - CONTEXT : at + LONGEST_WORD] for at in range(LONGEST_WORD + 2, len(marked), LONGEST_WORD)]
+    return found
+
+
+def places(piece: str) -> range:
+    """The places of a piece's characters that are predicted."""
+    return range(1 if piece[0] == " " else CONTEXT, len(piece))
+
+
+def contexts(piece: str, i: int) -> list[str]:
+    """What the character at `i` is predicted from, the longest first."""
+    return [piece[max(0, i - CONTEXT) : i], *(piece[i - n : i] for n in SHORTER if n < min(i, CONTEXT))]
+
+
 class Evidence(dict):
     """Words and their log-likelihood ratios, toxic to ordinary, kept for up to `most` words."""
 
@@ -40,20 +73,18 @@ class Evidence(dict):
         super().__init__()
         self.ratios, self.most = ratios, most
 
-    def __missing__(self, word: str) -> float:
-        marked, total = f"^{word[:LONGEST_WORD]}$", 0.0
-        for i in range(1, len(marked)):
-            known = self.ratios.get(marked[max(0, i - CONTEXT) : i])
-            if known is None:
-                break
-            total += known.get(marked[i], 0.0)
+    def __missing__(self, piece: str) -> float:
+        total = 0.0
+        for i in places(piece):
+            known = next((self.ratios[c] for c in contexts(piece, i) if c in self.ratios), {})
+            total += known.get(piece[i], 0.0)
         if len(self) < self.most:
-            self[word] = total
+            self[piece] = total
         return total
 
     def features(self, text: str) -> list[float]:
         """Mean evidence above each level, and whether the text has words."""
-        found = np.array(list(map(self.__getitem__, text.lower().split())))
+        found = np.array([self[p] for w in text.lower().split() for p in pieces(w)])
         if not len(found):
             return [0.0] * (len(LEVELS) + 2)
         above = [math.sqrt(np.maximum(found - level, 0).mean()) for level in LEVELS]
@@ -69,16 +100,17 @@ def log_ratios(counts: list[tuple[str, int, int]]) -> dict[str, dict[str, float]
     seen = [defaultdict(Counter), defaultdict(Counter)]
     distinct = {2: defaultdict(Counter), 0: defaultdict(Counter)}
     # Only contexts that toxic texts have can say something; they are few.
-    wanted = {f"^{w[:LONGEST_WORD]}$"[max(0, i - CONTEXT) : i] for w, _, toxic in counts if toxic for i in range(1, min(len(w), LONGEST_WORD) + 2)}
+    wanted = {c for w, _, toxic in counts if toxic for p in pieces(w) for i in places(p) for c in contexts(p, i)}
     for word, *occurrences in counts:
-        marked = f"^{word[:LONGEST_WORD]}$"
-        for i in range(1, len(marked)):
-            context = marked[max(0, i - CONTEXT) : i]
-            for own, n in zip(seen, occurrences):
-                if n and context in wanted:
-                    own[context][marked[i]] += n
-            for length, own in distinct.items():
-                own[marked[max(0, i - length) : i]][marked[i]] += 1
+        for piece in pieces(word):
+            for i in places(piece):
+                for context in contexts(piece, i):
+                    if context in wanted:
+                        for own, n in zip(seen, occurrences):
+                            if n:
+                                own[context][piece[i]] += n
+                for length, own in distinct.items():
+                    own[piece[i - min(i, length) : i]][piece[i]] += 1
 
     def smoothed(own: Counter, character: str, below: float, discount: float) -> float:
         return (max(own[character] - discount, 0) + discount * len(own) * below) / own.total()
