@@ -7,12 +7,14 @@ digests in place of long outputs where an operator returns texts or files.
 from __future__ import annotations
 
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropgrid.llm import decontaminate, exact_dedup, lm_scores, secrets, toxicity
-from dropgrid.llm.common import documents, new_folder, tokenizer_path
+from dropgrid.llm import decontaminate, exact_dedup, host_quality, lm_scores, manifest, secrets, toxicity
+from dropgrid.llm.common import documents, new_folder, remainder, tokenizer_path
+from dropgrid.llm.fill_middle import fill_middle, restored
 from dropgrid.llm.near_dedup import near_duplicates
 from dropgrid.llm.pieces import encode_pieces
 from dropgrid.llm.sharding import shard
@@ -89,3 +91,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every text under a byte model and a word baseline learned from four fifths of them."""
     return lm_scores.score(documents(spark, folder), lm_scores.held_out_fifth())
+
+
+def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, by their own text and by how their source fares."""
+    found = host_quality.judge(documents(spark, folder), F.col("source"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("own_failed").alias("base_failed"), "kept", "host_failed",
+    )
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text in fill-in-the-middle form and restored from it, as digests."""
+    digest = lambda column: F.sha2(column.cast("binary"), 256)
+    return fill_middle(documents(spark, folder)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents by language, tried on documents of which a third lost their capitals."""
+    docs = documents(spark, folder)
+    digest = lambda text: manifest.leaf(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    altered = F.when(remainder(F.col("doc_id"), 3) == 0, digest(F.translate("text", ascii_uppercase, ascii_lowercase)))
+    rows = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), digest(F.col("text")).alias("digest"), altered.alias("altered"))
+    made = manifest.build(rows)
+    root = F.lit(made.root).cast("string")
+    return manifest.fold(made, F.coalesce("altered", "digest")).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), F.col("group_digest").alias("subroot"), root.alias("root"),
+        F.sha2("proof", 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == root).alias("verified"),
+    )
