@@ -14,14 +14,18 @@ null id is hashed as the empty text. Every row gives one row.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from dropgrid.llm.common import texts
 
+#: What is said of each document beside its id.
+COLUMNS = ["n", "form", "prefix_chars", "middle_chars", "output"]
+
 
 def exchange(buffer: bytearray, start: int, middle: int, end: int) -> None:
     """Makes buffer[start:middle] and buffer[middle:end] change places, by three reversals."""
@@ -59,12 +63,12 @@ class FillMiddle:
             return "plain"
         return "spm" if draws[3] % 100 < self.suffix_first else "psm"
 
-    def transform(self, doc_id: int | None, text: str) -> tuple[str, int | None, int | None, bytes]:
-        """Form, characters of prefix and middle (none if plain), and the new text."""
+    def transform(self, doc_id: int | None, text: str) -> tuple[int, str, int | None, int | None, bytes]:
+        """Characters of the text, form, characters of prefix and middle (none if plain), and the new text."""
         draws = self.draws(doc_id)
         form = self.form_of(text, draws)
         if form == "plain":
-            return form, None, None, text.encode()
+            return len(text), form, None, None, text.encode()
         first, second = sorted(draw % (len(text) + 1) for draw in draws[:2])
         buffer = bytearray(text.encode())
         # Later cuts first, so that earlier ones keep their places.
@@ -75,7 +79,7 @@ class FillMiddle:
         at_middle += len(self.prefix_mark)
         at_suffix += len(self.prefix_mark) + len(self.middle_mark)
         exchange(buffer, at_middle if form == "psm" else 0, at_suffix, len(buffer))
-        return form, first, second - first, bytes(buffer)
+        return len(text), form, first, second - first, bytes(buffer)
 
     def restore(self, form: str, output: bytes) -> bytes:
         """The text that `transform` made `output` from.
@@ -97,29 +101,35 @@ class FillMiddle:
         return bytes(buffer)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], most: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts twice."""
+    for batch in batches:
+        for at in range(0, len(batch), most):
+            yield batch.slice(at, most)
+
+
 def fill_middle(docs: DataFrame, how: FillMiddle = FillMiddle()) -> DataFrame:
-    """(doc_id, text, n, form, prefix_chars, middle_chars, output) of every row.
+    """(doc_id, n, form, prefix_chars, middle_chars, output) of every row.
 
     `n` counts the text's characters, `output` is the text to train on.
     """
 
-    @F.arrow_udf("form string, prefix_chars long, middle_chars long, output string")
-    def transformed(doc_id: pa.Array, text: pa.Array) -> pa.Array:
-        rows = [how.transform(*row) for row in zip(doc_id.to_pylist(), text.to_pylist())]
-        columns = zip(*rows) if rows else [[]] * 4
-        kinds = {"form": pa.string(), "prefix_chars": pa.int64(), "middle_chars": pa.int64(), "output": pa.string()}
-        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], list(kinds))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in few_rows(batches):
+            columns = zip(*map(how.transform, part["doc_id"].to_pylist(), part["text"].to_pylist()))
+            kinds = pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns, kinds)], ["doc_id", *COLUMNS])
 
-    done = texts(docs).withColumn("made", transformed("doc_id", "text"))
-    return done.select("doc_id", "text", F.length("text").cast("long").alias("n"), "made.*")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts(docs).mapInArrow(run, f"doc_id {kind}, n long, form string, prefix_chars long, middle_chars long, output string")
 
 
-def restored(output: Column, form: Column, how: FillMiddle = FillMiddle()) -> Column:
-    """The original text, from a transformed text and its form."""
+def restore(made: DataFrame, how: FillMiddle = FillMiddle()) -> DataFrame:
+    """Adds `restored`, the original text, to rows that have an `output` and its `form`."""
 
-    @F.arrow_udf("string")
-    def back(output: pa.Array, form: pa.Array) -> pa.Array:
-        rows = zip(form.to_pylist(), output.cast(pa.binary()).to_pylist())
-        return pa.array([how.restore(*row) for row in rows], pa.string())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in few_rows(batches):
+            found = map(how.restore, part["form"].to_pylist(), part["output"].cast(pa.binary()).to_pylist())
+            yield part.append_column("restored", pa.array(found, pa.string()))
 
-    return back(output, form)
+    return made.mapInArrow(run, T.StructType([*made.schema.fields, T.StructField("restored", T.StringType())]))

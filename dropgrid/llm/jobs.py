@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dropgrid.llm import decontaminate, exact_dedup, host_quality, lm_scores, manifest, secrets, toxicity
 from dropgrid.llm.common import documents, new_folder, remainder, tokenizer_path
-from dropgrid.llm.fill_middle import fill_middle, restored
+from dropgrid.llm.fill_middle import fill_middle, restore
 from dropgrid.llm.near_dedup import near_duplicates
 from dropgrid.llm.pieces import encode_pieces
 from dropgrid.llm.sharding import shard
@@ -104,10 +104,9 @@ def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Every text in fill-in-the-middle form and restored from it, as digests."""
-    digest = lambda column: F.sha2(column.cast("binary"), 256)
-    return fill_middle(documents(spark, folder)).select(
+    return restore(fill_middle(documents(spark, folder))).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
-        digest(F.col("output")).alias("output_sha256"), digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
     )
 
 

@@ -2,9 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import functions as F
-
-from dropgrid.llm.fill_middle import FillMiddle, exchange, fill_middle, restored
+from dropgrid.llm.fill_middle import FillMiddle, exchange, fill_middle, restore
 
 TEXTS = ["", None, "a", "é日本 text", "ends with <", "<P", "has <M> inside", "two\nlines " * 30, "x" * 1_000_000]
 
@@ -29,18 +27,18 @@ def test_blocks_change_places():
 def test_every_form_and_back(spark):
     rows = [(i, TEXTS[i % len(TEXTS)], "extra") for i in range(300)] + [(None, "no id", "extra"), (2, "a", "extra")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, form string").repartition(3)
-    found = fill_middle(docs).withColumn("back", restored(F.col("output"), F.col("form"))).collect()
+    found = restore(fill_middle(docs)).collect()
     assert len(found) == len(rows) and {r.form for r in found} == {"plain", "psm", "spm"}
     texts = {i: text or "" for i, text, _ in rows}
     for r in found:
         assert (r.form, r.output) == sliced(r.doc_id, texts[r.doc_id])
-        assert r.back == texts[r.doc_id] and r.n == len(texts[r.doc_id])
+        assert r.restored == texts[r.doc_id] and r.n == len(texts[r.doc_id])
         assert (r.prefix_chars is None) == (r.form == "plain")
 
 
 def test_shares_of_forms():
     how = FillMiddle(plain=50, suffix_first=100)
-    forms = [how.transform(i, "some text")[0] for i in range(2000)]
+    forms = [how.transform(i, "some text")[1] for i in range(2000)]
     assert set(forms) == {"plain", "spm"} and 900 < forms.count("plain") < 1100
 
 
