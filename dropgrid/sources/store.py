@@ -25,7 +25,7 @@ def _split(target: str) -> tuple[str | None, str]:
 
 
 def table_root(spark: SparkSession, target: str, location: str | None = None) -> str:
-    """Folder holding the versions of `target`: `location`, or one under the warehouse."""
+    """Folder holding the partitions of `target`: `location`, or one under the warehouse."""
     if location:
         return location.rstrip("/")
     ns, name = _split(target)
@@ -33,6 +33,12 @@ def table_root(spark: SparkSession, target: str, location: str | None = None) ->
     return f"{warehouse}/{ns}.db/{name}" if ns else f"{warehouse}/{name}"
 
 
+def versions_root(spark: SparkSession, target: str, location: str | None = None) -> str:
+    """Folder holding the versions of `target`: `location`, or one of its own beside the warehouse's tables."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return location.rstrip("/") if location else f"{warehouse}/table_versions/{target}"
+
+
 def ensure_namespace(spark: SparkSession, target: str) -> None:
     """Creates the namespace of `target` when it has one and it is absent."""
     ns, _ = _split(target)
@@ -40,32 +46,39 @@ def ensure_namespace(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
 
 
-def replace_table(df: DataFrame, target: str, location: str | None = None, partition_by: list[str] | None = None) -> int:
+def _columns(schema) -> list[tuple[str, str]]:
+    return sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
+
+
+def replace_table(df: DataFrame, target: str, location: str | None = None) -> int:
     """Replaces all rows of `target` with `df`; returns the number of rows written.
 
     Creates the namespace and the table if absent. The rows go to a new
-    version folder; the catalog then switches the table to it in one step. Rows
-    with other columns than the table had are switched with a new table entry.
+    version folder outside any table's own folder; the catalog then switches the
+    table to it in one step. A table that had other columns keeps its rows under
+    the name `<target>_until_<version>`, and gets its own name back if the new
+    table cannot be made. No table is ever dropped.
     """
     spark = df.sparkSession
     ensure_namespace(spark, target)
-    version = f"{table_root(spark, target, location)}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    known = spark.catalog.tableExists(target)
-    shape = lambda schema: sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
-    if known and shape(spark.table(target).schema) == shape(df.schema):
-        spark.sql(f"ALTER TABLE {target} SET LOCATION '{version}'")
+    version = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+    path = f"{versions_root(spark, target, location)}/{version}"
+    df.write.mode("errorifexists").parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path).count()
+    if not spark.catalog.tableExists(target):
+        spark.catalog.createTable(target, path=path, source="parquet", schema=df.schema)
+    elif _columns(spark.table(target).schema) == _columns(df.schema):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
         spark.catalog.refreshTable(target)
     else:
-        if known:
-            spark.sql(f"DROP TABLE {target}")  # the entry only: the table is external and its folders stay
-        spark.catalog.createTable(target, path=version, source="parquet", schema=df.schema)
-    if partition_by:
-        spark.catalog.recoverPartitions(target)
-    return spark.read.parquet(version).count()
+        earlier = f"{target}_until_{version}"
+        spark.sql(f"ALTER TABLE {target} RENAME TO {earlier}")
+        try:
+            spark.catalog.createTable(target, path=path, source="parquet", schema=df.schema)
+        except Exception:
+            spark.sql(f"ALTER TABLE {earlier} RENAME TO {target}")
+            raise
+    return rows
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], location: str | None = None) -> None:

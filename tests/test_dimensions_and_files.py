@@ -1,6 +1,7 @@
 """Generated dimensions and loading CSV files from a folder."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from dropgrid.operators.dimensions import grid_dimension
 from dropgrid.sources import csv_files
 from dropgrid.sources.csv_lines import MalformedCsv
+from dropgrid.sources.csv_records import records
 from tests import golden as G
 
 
@@ -23,28 +25,64 @@ def _write(folder, name, lines):
         fh.write("\n".join(lines) + "\n")
 
 
+VEHICLE_HEADER = "any,words,at,the,top"
+KINDS = ["plain", "", "a,b", 'said ""yes""', "two\nlines", "\n", "ends in return\r", "naïve 日本"]
+
+
 def test_load_directory_replaces_tables(spark):
     folder = tempfile.mkdtemp(prefix="dropgrid-seeds-")
-    _write(folder, "seed_warehouses.csv", ["warehouse_id,name,lat,lon,status", '1,"North, upper",1.5,0,active', "2,\"\",0,-2.5,active"])
-    _write(folder, "seed_vehicles.csv", ["vehicle_id,warehouse_id,capacity,base_speed_kmh,status", "1,1,10,30,active"])
-    out = {r.table: r.rows for r in csv_files.load_directory(spark, folder, "seed_test").collect()}
-    assert out == {"warehouses": 2, "vehicles": 1}
-    wh = {r.warehouse_id: r for r in spark.table("seed_test.warehouses").collect()}
-    assert wh[1].name == "North, upper" and float(wh[1].lat) == 1.5
+    _write(folder, "seed_warehouses.csv", ["no,such,column,names,here", '1,"North,\n\nupper",1.5,0,active', '2,"",0,-2.5,active'])
+    _write(folder, "seed_vehicles.csv", [VEHICLE_HEADER, "1,1,10,30,active"])
+    _write(folder, "seed_events.csv", [VEHICLE_HEADER, "7,depot_down,low,2025-01-01 09:00:00.25,2025-01-01 10:00:00,,,2025-01-01 08:00:00"])
+    out = {r.target: tuple(r)[1:] for r in csv_files.load_directory(spark, folder, "seed_test").collect()}
+    # Rows, nulls, characters of all texts, line feeds.
+    assert out == {"raw_warehouses": (2, 0, 13 + 12, 2), "raw_vehicles": (1, 0, 6, 0), "raw_events": (1, 2, 13, 0)}
+    wh = {r.warehouse_id: r for r in spark.table("seed_test.raw_warehouses").collect()}
+    assert wh[1].name == "North,\n\nupper" and float(wh[1].lat) == 1.5
     # A quoted empty name is an empty string, not a missing value.
     assert wh[2].name == "" and float(wh[2].lon) == -2.5
+    assert spark.table("seed_test.raw_events").first().event_start.microsecond == 250_000
+    _write(folder, "seed_vehicles.csv", [VEHICLE_HEADER, "2,1,10,30,active"])
+    os.remove(os.path.join(folder, "seed_warehouses.csv"))
+    csv_files.load_directory(spark, folder, "seed_test")
+    assert [r.vehicle_id for r in spark.table("seed_test.raw_vehicles").collect()] == [2]
+    assert spark.table("seed_test.raw_warehouses").count() == 2
 
 
-def test_load_directory_rejects_malformed_file_and_keeps_table(spark):
+@pytest.mark.parametrize("line", ["2,1,ten,30,active", "2,1,10,30", '2,1,10,30,"not closed', ""])
+def test_load_directory_rejects_malformed_file_and_keeps_table(spark, line):
     folder = tempfile.mkdtemp(prefix="dropgrid-seeds-")
-    _write(folder, "seed_vehicles.csv", ["vehicle_id,warehouse_id,capacity,base_speed_kmh,status", "1,1,10,30,active"])
+    _write(folder, "seed_vehicles.csv", [VEHICLE_HEADER, "1,1,10,30,active"])
     csv_files.load_directory(spark, folder, "seed_keep")
-    _write(folder, "seed_vehicles.csv", ["vehicle_id,warehouse_id,capacity,base_speed_kmh,status", "2,1,ten,30,active"])
+    _write(folder, "seed_vehicles.csv", [VEHICLE_HEADER, "3,1,10,30,active", line])
     with pytest.raises(MalformedCsv):
         csv_files.load_directory(spark, folder, "seed_keep")
-    assert [r.vehicle_id for r in spark.table("seed_keep.vehicles").collect()] == [1]
+    assert [r.vehicle_id for r in spark.table("seed_keep.raw_vehicles").collect()] == [1]
 
 
 def test_missing_directory_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         csv_files.load_directory(spark, "/tmp/dropgrid-no-such-folder-for-tests", "seed_none")
+
+
+@pytest.mark.parametrize("block", [19, 300])
+def test_records_survive_any_cut_into_blocks(spark, block):
+    # Made-up fields with commas, quotes and line breaks; blocks of a few bytes put cuts everywhere.
+    draw = random.Random(block)
+    folder = tempfile.mkdtemp(prefix="dropgrid-records-")
+    expected = []
+    for name in ("a.csv", "b.csv"):
+        rows = [f'{i},"{draw.choice(KINDS)}",{i}' for i in range(40)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(['"a header,\nin two lines"', *rows]))
+        expected += [(name, row) for row in rows]
+    settings = {"spark.sql.files.maxPartitionBytes": str(block), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = [(os.path.basename(r.file_name), r.record) for r in records(spark, folder).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(found) == sorted(expected)

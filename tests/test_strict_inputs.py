@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from pyspark.sql import types as T
+from pyspark.sql.catalog import Catalog
 
 from dropgrid.sources import csv_lines as CSV
 from dropgrid.sources.store import replace_table
@@ -49,3 +50,30 @@ def test_replacing_a_table_brings_its_new_columns(spark):
     replace_table(spark.createDataFrame([(1,)], "a int"), target)
     replace_table(spark.createDataFrame([(1, "x")], "a int, b string"), target)
     assert [tuple(r) for r in spark.table(target).collect()] == [(1, "x")]
+
+
+@pytest.mark.parametrize("managed", [True, False])
+def test_rows_of_other_columns_never_cost_the_old_ones(spark, managed, monkeypatch):
+    target = f"replaced_{uuid.uuid4().hex}"
+    first = spark.createDataFrame([(1,), (2,)], "a int")
+    if managed:
+        first.write.saveAsTable(target)
+    else:
+        replace_table(first, target)
+    other = spark.createDataFrame([("x",)], "b string")
+
+    def refuse(*args, **kwargs):
+        raise OSError("no new table")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Catalog, "createTable", refuse)
+        with pytest.raises(OSError):
+            replace_table(other, target)
+    assert sorted(r.a for r in spark.table(target).collect()) == [1, 2]
+    replace_table(other, target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [("x",)]
+    (earlier,) = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{target}_until_")]
+    assert sorted(r.a for r in spark.table(earlier).collect()) == [1, 2]
+    # A managed table with the same columns is switched in place.
+    replace_table(spark.createDataFrame([("y",)], "b string"), target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [("y",)]
