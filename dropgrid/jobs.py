@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from dropgrid import config
 from dropgrid.functions import as_of_literal, band_weight, prep_minutes_expr
+from dropgrid.operators import depots as DP
 from dropgrid.operators import dimensions as DIM
 from dropgrid.operators import disruptions as D
+from dropgrid.operators import fleet as FL
 from dropgrid.operators import forecast as FC
 from dropgrid.operators import kpis as K
 from dropgrid.operators import quality as Q
+from dropgrid.operators import quotes as QU
 from dropgrid.operators import reports as R
+from dropgrid.operators import roads as RO
 from dropgrid.operators import staging as S
+from dropgrid.operators import tours as TO
 from dropgrid.operators import trips as TR
 from dropgrid.plans import forecast_history as FH
 from dropgrid.plans import history as H
@@ -525,6 +530,39 @@ def fit_forecast_alpha(spark: SparkSession, folder: str) -> DataFrame:
     return FH.fit_alpha(t.warehouses, t.delivery_orders, hourly)
 
 
+# Planning -----------------------------------------------------------------
+
+
+def simulate_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatches every order to a vehicle that is really free."""
+    t = load_tables(spark, folder)
+    return FL.simulate_fleet(t.delivery_orders, t.warehouses, t.grid_cells, t.vehicles)
+
+
+def plan_tours(spark: SparkSession, folder: str, capacity: int = 10) -> DataFrame:
+    """Tours with several stops for the orders of each warehouse and quarter hour."""
+    t = load_tables(spark, folder)
+    return TO.plan_tours(t.delivery_orders, t.warehouses, t.grid_cells, capacity)
+
+
+def road_detours(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """The shortest drive from each warehouse to the cells it delivers to, around closed ones."""
+    t = load_tables(spark, folder)
+    return RO.road_detours(t.delivery_orders, t.warehouses, t.grid_cells, t.disruptions, as_of)
+
+
+def place_depots(spark: SparkSession, folder: str, depots: int = 10) -> DataFrame:
+    """Where further depots would shorten the way to the customers most."""
+    t = load_tables(spark, folder)
+    return DP.place_depots(t.delivery_orders, t.warehouses, t.grid_cells, depots)
+
+
+def eta_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times as quoted when ordering against those recorded later."""
+    t = load_tables(spark, folder)
+    return QU.eta_backtest(t.warehouses, t.grid_cells, t.vehicles, t.delivery_orders, _disruptions(t))
+
+
 # Sources and sinks ---------------------------------------------------------
 
 

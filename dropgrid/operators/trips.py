@@ -202,14 +202,15 @@ def dispatched_trips(
     min_per_km: int = config.MIN_PER_KM,
     signed: bool = True,
     numbering: str = "bucketed",
+    columns: list[str] = DISPATCH_COLUMNS,
 ) -> DataFrame:
     """The instant-independent part of a trip: number, vehicle, place, distance, prep.
 
-    `orders` are raw orders; repeats are removed here. Nothing in this
+    `orders` are raw orders, of which `columns` are kept; repeats are removed here. Nothing in this
     relation depends on the clock, so it can be computed once and shared by
     many instants.
     """
-    seq = sequence_orders(distinct_orders(orders, DISPATCH_COLUMNS), stage_warehouses(warehouses), numbering)
+    seq = sequence_orders(distinct_orders(orders, columns), stage_warehouses(warehouses), numbering)
     trips = enrich_trips(assign_vehicles(seq, fleet_size), stage_grid(grid), stage_vehicles(vehicles))
     return prep_minutes(travel_baseline(trips, min_per_km), signed)
 

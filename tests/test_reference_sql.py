@@ -49,6 +49,7 @@ CHECKED = [
     "replace_table",
     "publish_views",
     "smoke_checks",
+    "eta_backtest",
 ]
 
 HISTORY = [
