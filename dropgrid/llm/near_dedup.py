@@ -237,6 +237,11 @@ def remaining_pairs(shared: DataFrame, nodes: DataFrame, sets: DataFrame) -> Dat
     mixed = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     open_nodes = members.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct()
     found = materialize(rarest(sets).join(open_nodes, "node"))
+    # A set shares at most what is left of it from here on. Where that is too little
+    # even with the smallest set that has the shingle, it needs no partner here.
+    smallest = found.filter("short").groupBy("shingle").agg(F.min("n").alias("smallest"))
+    enough = (F.col("n") - F.col("place")) * (100 + LEAST_PERCENT) >= (F.col("n") + F.col("smallest")) * LEAST_PERCENT
+    found = materialize(found.join(smallest, "shingle").filter(enough).drop("smallest"))
     several = found.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     found = materialize(found.join(several.select("shingle"), "shingle", "left_semi"))
     # By way of the other components of a shingle, so that the members of a large group never meet each other.
