@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgrid.session import checkpoint_dir
 
+T = TypeVar("T")
+
 #: The characters that separate words: space and \x09 to \x0D.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -46,6 +50,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_KEPT: dict = {}
+
+
+def kept(key: tuple, make: Callable[[], T]) -> T:
+    """What `make` returns for `key`, kept by a worker process for its later tasks.
+
+    Only the latest is kept: a worker that goes on to other work frees it.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Adds a column that is computed once a row.
 

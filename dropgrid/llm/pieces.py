@@ -17,13 +17,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dropgrid.llm.common import texts
+from dropgrid.llm.common import kept, texts
 from dropgrid.llm.words import SHORT, STEM, Units, lengths_by_ending
 
 SPACE = "▁"
@@ -115,10 +114,9 @@ class PieceCodec:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@cache
 def piece_codec(path: str) -> PieceCodec:
     """One codec for all tasks of a worker process, so that later tasks find its units known."""
-    return PieceCodec(path)
+    return kept(("pieces", path), lambda: PieceCodec(path))
 
 
 def encode_pieces(docs: DataFrame, path: str) -> DataFrame:

@@ -17,15 +17,16 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropgrid.llm.common import remainder, texts
+from dropgrid.llm.common import kept, remainder, texts
 
 CONTEXT = 8
 #: Lengths of the contexts that are tried where the longest is unknown.
@@ -168,13 +169,18 @@ def _scores(evidence: Evidence, weights: np.ndarray, batch: pa.RecordBatch) -> n
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
 
+def _shared_model(docs: DataFrame, ratios: dict, weights: np.ndarray) -> Callable[[], tuple[Evidence, np.ndarray]]:
+    """Gives tasks the evidence of words, which a worker process keeps from task to task, and the curve's weights."""
+    model, key = docs.sparkSession.sparkContext.broadcast((ratios, weights)), ("toxicity", uuid.uuid4().hex)
+    return lambda: kept(key, lambda: (Evidence(model.value[0]), model.value[1]))
+
+
 def score(docs: DataFrame, ratios: dict, weights: np.ndarray) -> DataFrame:
     """(doc_id, score) of every row, from 0 to 1."""
-    model = docs.sparkSession.sparkContext.broadcast((ratios, weights))
+    model = _shared_model(docs, ratios, weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, weights = model.value
-        evidence = Evidence(ratios)
+        evidence, weights = model()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(evidence, weights, batch))], ["doc_id", "score"])
 
@@ -183,11 +189,10 @@ def score(docs: DataFrame, ratios: dict, weights: np.ndarray) -> DataFrame:
 
 def without_toxic(docs: DataFrame, ratios: dict, weights: np.ndarray, limit: float = 0.5) -> DataFrame:
     """The rows of `docs` that score below `limit`, all columns."""
-    model = docs.sparkSession.sparkContext.broadcast((ratios, weights))
+    model = _shared_model(docs, ratios, weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, weights = model.value
-        evidence = Evidence(ratios)
+        evidence, weights = model()
         for batch in batches:
             yield batch.filter(pa.array(_scores(evidence, weights, batch) < limit))
 
