@@ -245,9 +245,12 @@ def remaining_pairs(shared: DataFrame, nodes: DataFrame, sets: DataFrame) -> Dat
     several = found.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     found = materialize(found.join(several.select("shingle"), "shingle", "left_semi"))
     # By way of the other components of a shingle, so that the members of a large group never meet each other.
-    others = found.select("shingle", F.col("component").alias("other")).distinct()
+    # Of each, only those with a set that is small enough and has enough left.
+    left = F.col("n") - F.col("place")
+    others = found.groupBy("shingle", F.col("component").alias("other")).agg(F.min("n").alias("least_n"), F.max(left).alias("most_left"))
     a = found.filter("short").select("shingle", F.col("node").alias("a"), "component", F.col("n").alias("a_n"), F.col("place").alias("a_place"))
-    a = a.join(others, "shingle").filter("component != other").drop("component")
+    possible = F.least(F.col("a_n") - F.col("a_place"), "most_left") * (100 + LEAST_PERCENT) >= (F.col("a_n") + F.col("least_n")) * LEAST_PERCENT
+    a = a.join(others, "shingle").filter((F.col("component") != F.col("other")) & possible).drop("component", "least_n", "most_left")
     b = found.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"))
     # If this is the first shingle that both have, they share at most the rest of either.
     common = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
