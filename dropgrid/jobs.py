@@ -30,6 +30,7 @@ from dropgrid.plans import forecast_history as FH
 from dropgrid.plans import history as H
 from dropgrid.plans import learned_forecast as LF
 from dropgrid.plans import marts as MT
+from dropgrid.sources import csv_files as CF
 from dropgrid.sources import csv_lines as CSV
 from dropgrid.sources import store as ST
 from dropgrid.sources.tables import load_tables
@@ -602,20 +603,15 @@ def replace_table(spark: SparkSession, folder: str, target: str = "delivery_raw.
 def csv_drop_load(spark: SparkSession, folder: str, namespace: str = "delivery_drops") -> DataFrame:
     """Loads each dropped file into its target table, all or nothing per file.
 
-    Files are taken in folder order; an accepted file replaces its target
-    table, a rejected one leaves it untouched. Returns one row per file.
+    An accepted file replaces the earlier rows of its folder; a rejected one
+    leaves them untouched. Returns one row per file.
     """
     lines = _drop_lines(load_tables(spark, folder))
     report = CSV.file_report(lines)
     # One row per file: computed once, used to pick the loads and returned.
-    files = report.collect()
-    parsed = CSV.parse_drop(lines)
-    for target, layout in CSV.LAYOUTS.values():
-        accepted = sorted(f.file_name for f in files if f.target == target and f.accepted)
-        for file_name in accepted:
-            rows = parsed[target].filter(F.col("file_name") == file_name).select(*[f.name for f in layout])
-            ST.replace_table(rows, f"{namespace}.{target}")
-    return spark.createDataFrame(files, report.schema)
+    files = spark.createDataFrame(report.collect(), report.schema)
+    CF.load_accepted(lines, files, namespace)
+    return files
 
 
 def csv_quarantine_load(spark: SparkSession, folder: str, namespace: str = "delivery_lines") -> DataFrame:

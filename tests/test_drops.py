@@ -52,6 +52,15 @@ def test_each_file_loads_whole_or_not_at_all(spark):
     assert events == [(11, [5, 6])]
 
 
+def test_good_folders_all_remain(spark):
+    order = "{i},2024-12-05 10:00:00,101,5,2,2024-12-05 10:30:00,,assigned"
+    drops = {f"day-{i}/orders.csv": [ORDERS_HEADER, order.format(i=i)] for i in range(3)}
+    jobs.csv_drop_load(spark, _folder(drops), namespace="drops_all_test")
+    corrected = {"day-1/orders.csv": [ORDERS_HEADER, order.format(i=7)], "day-2/orders.csv": [ORDERS_HEADER, "not an order"]}
+    jobs.csv_drop_load(spark, _folder(corrected), namespace="drops_all_test")
+    assert sorted(r.order_id for r in spark.table("drops_all_test.delivery_orders").collect()) == [0, 2, 7]
+
+
 def test_quarantine_load_is_repeatable(spark):
     folder = _folder(DROPS)
     first = sorted(tuple(r) for r in jobs.csv_quarantine_load(spark, folder, namespace="lines_test").collect())
