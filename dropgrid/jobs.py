@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dropgrid import config
 from dropgrid.functions import as_of_literal, band_weight, prep_minutes_expr
+from dropgrid.operators import calibration as CA
 from dropgrid.operators import depots as DP
 from dropgrid.operators import dimensions as DIM
 from dropgrid.operators import disruptions as D
@@ -22,10 +23,13 @@ from dropgrid.operators import kpis as K
 from dropgrid.operators import quality as Q
 from dropgrid.operators import quotes as QU
 from dropgrid.operators import reports as R
+from dropgrid.operators import rerouting as RR
 from dropgrid.operators import roads as RO
+from dropgrid.operators import shifts as SH
 from dropgrid.operators import staging as S
 from dropgrid.operators import tours as TO
 from dropgrid.operators import trips as TR
+from dropgrid.operators import zones as ZO
 from dropgrid.plans import forecast_history as FH
 from dropgrid.plans import history as H
 from dropgrid.plans import learned_forecast as LF
@@ -564,6 +568,30 @@ def eta_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return QU.eta_backtest(t.warehouses, t.grid_cells, t.vehicles, t.delivery_orders, _disruptions(t))
 
 
+def plan_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicles each warehouse needs in each hour of the day so that no order waits."""
+    t = load_tables(spark, folder)
+    return SH.plan_shifts(t.delivery_orders, t.warehouses, t.grid_cells, t.vehicles)
+
+
+def draw_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight compact delivery zones of nearly equal work per warehouse."""
+    t = load_tables(spark, folder)
+    return ZO.draw_zones(t.delivery_orders, t.warehouses, t.grid_cells)
+
+
+def reroute_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Which warehouse would have delivered each order soonest, and the minutes saved."""
+    t = load_tables(spark, folder)
+    return RR.reroute_orders(t.delivery_orders, t.warehouses, t.grid_cells, _disruptions(t))
+
+
+def calibrate_penalties(spark: SparkSession, folder: str) -> DataFrame:
+    """What each disruption type and severity cost recorded deliveries, beside what the model assumes."""
+    t = load_tables(spark, folder)
+    return CA.calibrate_penalties(t.delivery_orders, t.warehouses, t.grid_cells, t.vehicles, _disruptions(t))
+
+
 # Sources and sinks ---------------------------------------------------------
 
 

@@ -38,13 +38,16 @@ def effect_pieces(disruptions: DataFrame, keys: list[str], effect: str, values)
     return pieces.filter(F.col(effect).isNotNull())
 
 
-def effect_then(orders: DataFrame, pieces: DataFrame, keys: list[str], effect: str, none: Column) -> DataFrame:
+def effect_then(
+    orders: DataFrame, pieces: DataFrame, keys: list[str], effect: str, none: Column, times: DataFrame | None = None
+) -> DataFrame:
     """Adds the `effect` in force for the order's keys at its created_at, else `none`; one row per order.
 
     Orders meet the pieces of their own hour. Pieces are spread only over the
-    hours that have orders at all.
+    hours that have orders at all. `times` is a table cheaper to read than
+    `orders` whose created_at covers theirs.
     """
-    hours = orders.agg(F.min(hour_key(F.col("created_at"))).alias("first"), F.max(hour_key(F.col("created_at"))).alias("last"))
+    hours = (times or orders).agg(F.min(hour_key(F.col("created_at"))).alias("first"), F.max(hour_key(F.col("created_at"))).alias("last"))
     bound = lambda name: hours.select(name).scalar()
     pieces = pieces.withColumns({"_from": F.greatest(hour_key(F.col("since")), bound("first")), "_to": F.least(hour_key(F.col("until")), bound("last"))})
     pieces = pieces.filter("_from <= _to").withColumn("_hour", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")

@@ -50,6 +50,9 @@ CHECKED = [
     "publish_views",
     "smoke_checks",
     "eta_backtest",
+    "plan_shifts",
+    "draw_zones",
+    "reroute_orders",
 ]
 
 HISTORY = [
