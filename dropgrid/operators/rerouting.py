@@ -24,7 +24,8 @@ def sites_in_reach(grid: DataFrame, warehouses: DataFrame) -> DataFrame:
     site = lambda place: F.struct((km(place) * config.MIN_PER_KM).cast("long").alias("base_min"), place["warehouse_id"].alias("site_id"))
     cells = stage_grid(grid).join(F.broadcast(places), how="cross").select(F.col("cell_id").alias("dropoff_cell_id"), F.transform("places", site).alias("sites"))
     worst = F.ceil(F.array_min("sites")["base_min"] * F.lit(max(config.WEATHER_MULTIPLIER.values()))) + max(config.DEPOT_PENALTY_MIN.values())
-    near = cells.withColumn("worst", worst)
+    # Exploded, so that it is computed once a cell and not for every site in the filter.
+    near = cells.select("*", F.explode(F.array(worst)).alias("worst"))
     return near.select("dropoff_cell_id", F.filter("sites", lambda s: s["base_min"] <= F.col("worst")).alias("sites"))
 
 
