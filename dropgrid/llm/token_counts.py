@@ -28,7 +28,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 from dropgrid.llm.common import texts
 from dropgrid.llm.words import SHORT, STEM, ByteAlphabet, Units, lengths_by_ending
 
-_BLANK_RUN = re.compile(r"\s\s")
+_BLANK_RUN = re.compile(r"\s{2,}")
 
 
 class PrefixCounter:
@@ -40,7 +40,8 @@ class PrefixCounter:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.lengths = lengths_by_ending(self.vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.alphabet = ByteAlphabet(self.tokenizer)
         self.stems: dict[str, tuple[list[str], list[int]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
@@ -84,48 +85,39 @@ class PrefixCounter:
         letters = unit.removeprefix(" ")
         if letters.isascii() and letters.isalpha():  # a single word, and the byte alphabet has the same letters
             return self.word_counts(unit.translate(self.alphabet))
-        counts, base = [0], 0
+        counts = self.counts_by_word(unit)
+        # A prefix that ends within a run of blanks has the whole run so far as one word.
+        for run in _BLANK_RUN.finditer(unit):
+            start, end = run.span()
+            counts[start + 1 : end + 1] = [counts[start] + n for n in self.counts_by_word(run[0])[1:]]
+        return counts
 
-        def add(word: str, text: str) -> int:
-            by_byte = self.word_counts(word)
-            if text.isascii():
+    def counts_by_word(self, text: str) -> list[int]:
+        """The count at each prefix of a text, by character, if each prefix were split into the words of the whole."""
+        counts, base = [0], 0
+        for word, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            part, by_byte = text[start:end], self.word_counts(word)
+            if part.isascii():
                 counts.extend([base + n for n in by_byte[1:]])
-                return by_byte[-1]
-            at = 0
-            for character in text:
-                at += len(character.encode())
-                counts.append(base + by_byte[at])
-            return by_byte[-1]
-
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        for word, (start, end) in split(unit):
-            text, before = unit[start:end], base
-            base += add(word, text)
-            if text in ("'re", "'ve", "'ll"):  # cut short, the apostrophe is a word of its own
-                counts[start + 2] = before + 2
-        if not _BLANK_RUN.search(unit):
-            return counts
-        # A prefix that ends within a run of blanks has the whole run so far as one word.
-        start = 0
-        while start < len(unit):
-            end = start
-            while end < len(unit) and unit[end].isspace():
-                end += 1
-            if end - start > 1:
-                after = counts[end + 1 :]
-                del counts[start + 1 :]
-                base = counts[start]
-                for word, (a, b) in split(unit[start:end]):
-                    base += add(word, unit[start:end][a:b])
-                counts.extend(after)
-            start = max(end, start + 1)
+            else:
+                at = 0
+                for character in part:
+                    at += len(character.encode())
+                    counts.append(base + by_byte[at])
+            if part in ("'re", "'ve", "'ll"):  # cut short, the apostrophe is a word of its own
+                counts[start + 2] = base + 2
+            base += by_byte[-1]
         return counts
 
     def unit_steps(self, unit: str) -> bytes:
-        if any(s in unit for s in self.special):
-            counts = [0, *(len(self.tokenizer.encode(unit[:k], add_special_tokens=False)) for k in range(1, len(unit) + 1))]
-        else:
-            counts = self.unit_counts(unit)
+        counts, start = [0], 0
+        # A special string is one token once complete; until then it is ordinary text.
+        for special in self.special.finditer(unit):
+            before = self.unit_counts(unit[start : special.end() - 1])
+            complete = before[special.start() - start] + 1
+            counts.extend([counts[-1] + n for n in [*before[1:], complete]])
+            start = special.end()
+        counts.extend([counts[-1] + n for n in self.unit_counts(unit[start:])[1:]])
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
 

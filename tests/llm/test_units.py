@@ -2,8 +2,10 @@
 
 import os
 import random
+import time
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -32,6 +34,16 @@ def test_token_ids_and_prefix_counts():
         assert counts == [length(text[:end]) for end in range(1, len(text) + 1)]
 
 
+@pytest.mark.parametrize("text", ["x=1;" * 20_000 + "<|endoftext|>" + "日本é" * 20_000, "a\n\n" * 60_000, "<|endoftext|>" * 10_000])
+def test_prefix_counts_of_long_units_take_seconds(text):
+    counter, tokenizer = PrefixCounter(BPE), Tokenizer.from_file(BPE)
+    began = time.monotonic()
+    counts = np.cumsum(np.frombuffer(counter.units.of(text), np.int8))
+    assert time.monotonic() - began < 20
+    for end in (len(text) // 3, 80_005, len(text) - 1, len(text)):
+        assert counts[end - 1] == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
+
+
 def test_piece_ids():
     model, codec = SentencePieceProcessor(model_file=PIECES), PieceCodec(PIECES)
     for text in mixtures():
