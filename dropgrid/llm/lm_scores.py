@@ -41,6 +41,20 @@ BLOCK_BYTES = 32 * 2**20
 _U = np.uint64
 
 
+def slices(texts: pa.Array, most: int = 2**19) -> Iterator[list[str]]:
+    """The texts in order, in lists of up to `most` bytes or one text: what follows takes some hundred bytes a byte."""
+    rows, size = [], 0
+    for text in texts:
+        length = text.as_buffer().size
+        if rows and size + length > most:
+            yield rows
+            rows, size = [], 0
+        rows.append(text.as_py())
+        size += length
+    if rows:
+        yield rows
+
+
 def grams(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts with what it is predicted from, and where each text begins.
 
@@ -164,8 +178,8 @@ def _counted(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterat
     """The distinct grams of a partition and their counts, handed on whenever `most` have gathered."""
     own, counts = np.zeros(0, _U), np.zeros(0, np.int64)
     for batch in batches:
-        for at in range(0, len(batch), 2000):
-            new, n = np.unique(grams(batch["text"].slice(at, 2000).to_pylist())[0], return_counts=True)
+        for rows in slices(batch["text"], 2**22):
+            new, n = np.unique(grams(rows)[0], return_counts=True)
             place = np.searchsorted(own, new)
             old = place < len(own)
             old[old] = own[place[old]] == new[old]
@@ -184,10 +198,12 @@ def count_table(training: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((2, 2**CELL_BITS), "<u4")
-        for own, n in _counted(batches):
-            for context in contexts(own):
-                for bit in range(8):
-                    np.add.at(table.reshape(-1), bits(own, bit) * 2**CELL_BITS + cells(context, own, bit), n.astype("<u4"))
+        for gathered, counts in _counted(batches):
+            for at in range(0, len(gathered), 2**18):
+                own, n = gathered[at : at + 2**18], counts[at : at + 2**18].astype("<u4")
+                for context in contexts(own):
+                    for bit in range(8):
+                        np.add.at(table.reshape(-1), bits(own, bit) * 2**CELL_BITS + cells(context, own, bit), n)
         parts = [table[:, at : at + width].tobytes() for at in range(0, 2**CELL_BITS, width)]
         yield pa.RecordBatch.from_pydict({"segment": range(SEGMENTS), "counts": parts})
 
@@ -262,8 +278,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def judge(table: pa.Table, counts: pa.Table) -> pa.Table:
         logs = dict(zip(counts["word"].to_pylist(), np.log10(counts["n"].to_numpy() + 0.5).tolist()))
         mixer, unknown, out = Mixer(*model.value), float(np.log10(0.5)), []
-        for at in range(0, len(table), 2500):
-            rows = table["text"].slice(at, 2500).to_pylist()
+        for rows in slices(table["text"]):
             for text, value in zip(rows, mixer.scores(rows).tolist()):
                 found = [logs.get(w) for w in text.encode().lower().split()]
                 known = [x for x in found if x is not None]
