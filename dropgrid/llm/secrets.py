@@ -56,6 +56,13 @@ def spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
     return F.when(text.rlike(pattern), summed).otherwise(none)
 
 
+def by_pair(word: Column, value) -> Column:
+    """`value` of each character of a word and the next one, in one pass over the word."""
+    pairs = F.length(word) - 1
+    characters = F.split(word, "")
+    return F.zip_with(F.slice(characters, 1, pairs), F.slice(characters, 2, pairs), value)
+
+
 def pattern_spans(text: Column) -> Column:
     """All pattern matches that hold a credential, as an array of SPAN."""
     assign, *others = (spans(text, p, kind, i) for i, (kind, p) in enumerate(PATTERNS.items()))
@@ -71,12 +78,15 @@ def train(docs: DataFrame) -> list[float]:
     samples of ordinary ones. Only the pair counts come to the driver, at most
     two for each pair of characters.
     """
-    caught = texts(docs).filter(F.col("text").rlike("|".join(f"(?:{p})" for p in PATTERNS.values())))
+    any_pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
+    caught = texts(docs).filter(F.col("text").rlike(any_pattern))
     parts = caught.select(pattern_spans(F.col("text")).alias("found"), "text")
     secret = F.transform(
         "found", lambda s: F.when(s["kind"] == "assign", F.regexp_extract(s["value"], PATTERNS["assign"], 2)).otherwise(s["value"])
     )
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
+    # Without the matches: in `key=value` the value would otherwise be part of an ordinary word.
+    others = F.regexp_replace("text", any_pattern, " ")
+    words = F.regexp_extract_all(others, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
     parts = parts.select(secret.alias("secret"), words.alias("words")).select(
         F.explode(
             F.concat(
@@ -85,7 +95,7 @@ def train(docs: DataFrame) -> list[float]:
             )
         ).alias("w")
     )
-    pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("w.word") - 1), lambda i: F.substring(F.col("w.word"), i, 2)))
+    pair = F.explode(by_pair(F.col("w.word"), lambda a, b: F.concat(a, b)))
     counts = parts.filter(F.length("w.word") > 1).select("w.random", pair.alias("pair")).groupBy("random", "pair").count()
     known = {(r["random"], r["pair"]): r["count"] for r in counts.collect() if all(c in ALPHABET for c in r["pair"])}
 
@@ -105,12 +115,11 @@ def find_secrets(docs: DataFrame, least_ratio: float = 1.0) -> DataFrame:
     which a run counts as random.
     """
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in train(docs))), ",").cast("array<double>")
-    code = lambda s, i: F.instr(F.lit(ALPHABET), F.substring(s, i, 1)) - 1
+    code = lambda character: F.instr(F.lit(ALPHABET), character) - 1
 
     def mean_ratio(s: Column) -> Column:
-        last = F.length(s) - 1
-        add = lambda total, i: total + F.get(ratios, code(s, i) * len(ALPHABET) + code(s, i + 1))
-        return F.aggregate(F.sequence(F.lit(1), last), F.lit(0.0), add) / last
+        each = by_pair(s, lambda a, b: F.get(ratios, code(a) * len(ALPHABET) + code(b)))
+        return F.aggregate(each, F.lit(0.0), lambda total, ratio: total + ratio) / (F.length(s) - 1)
 
     found = texts(docs).select(
         "doc_id", F.array_sort(pattern_spans(F.col("text"))).alias("base"), spans(F.col("text"), RUN, "random", len(PATTERNS)).alias("runs")

@@ -84,7 +84,10 @@ def find_boundaries(keys: DataFrame, ranges: int, tolerance: float) -> tuple[np.
 
 
 def shard(docs: DataFrame, shards: int, tolerance: float = 0.01) -> DataFrame:
-    """The rows of `docs` with `size`, `shard` (from 0) and `slot` (from 0 in each shard, without gaps)."""
+    """The rows of `docs` with `size`, `shard` (from 0) and `slot` (from 0 in each shard, without gaps).
+
+    Columns of `docs` that have these names are replaced.
+    """
     text_bits = F.xxhash64(F.coalesce(docs["text"], F.lit(""))).bitwiseAND(~0xFFFFFF)
     own = docs.withColumn("size", F.coalesce(F.octet_length(docs["text"]), F.lit(0)).cast("long") + RECORD_BYTES)
     own = own.withColumn("_key", text_bits.bitwiseOR(F.xxhash64(docs["doc_id"]).bitwiseAND(0xFFFFFF)))
