@@ -145,14 +145,14 @@ def _batch(batch: DataFrame, batch_id: int, root: str, dims, as_of) -> None:
 
 
 def run_warehouse_kpis(
-    spark: SparkSession, source: str, dims, root: str, as_of=config.DEFAULT_AS_OF, files_per_trigger: int = 1
+    spark: SparkSession, source: str, dims, root: str, as_of=config.DEFAULT_AS_OF, per_trigger: int | str | None = 1
 ) -> DataFrame:
     """Streams orders from `source` and keeps the warehouse KPI report at `as_of` current.
 
     `dims` is (warehouses, grid_cells, vehicles, disruptions, legacy_disruptions),
     read whole. Returns the latest published report.
     """
-    stream = read_stream(spark, source, DELIVERY_ORDERS, files_per_trigger)
+    stream = read_stream(spark, source, DELIVERY_ORDERS, per_trigger)
     writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
         lambda df, batch_id: _batch(df, batch_id, root, dims, as_of)
     )

@@ -41,11 +41,13 @@ def arrived(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     _write_days(rows, f"{root}/orders", "batch_id")
     days = [r.day for r in rows.select("day").distinct().collect()]
     schema = T.StructType([*DELIVERY_ORDERS.fields, T.StructField("day", T.StringType()), T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/orders").filter(F.col("day").isin(days)).drop("batch_id")
+    # Only the folders of these days are listed, however many others there are.
+    reader = spark.read.schema(schema).option("basePath", f"{root}/orders")
+    return reader.parquet(*[f"{root}/orders/day={day}" for day in days]).drop("batch_id")
 
 
-def _run(spark: SparkSession, source: str, root: str, files_per_trigger: int, each_batch) -> None:
-    stream = read_stream(spark, source, DELIVERY_ORDERS, files_per_trigger)
+def _run(spark: SparkSession, source: str, root: str, per_trigger: int | str | None, each_batch) -> None:
+    stream = read_stream(spark, source, DELIVERY_ORDERS, per_trigger)
     run_available(stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each_batch))
 
 
@@ -59,7 +61,7 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def run_orders_per_minute(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run_orders_per_minute(spark: SparkSession, source: str, root: str, per_trigger: int | str | None = 1) -> DataFrame:
     """Runs the count stream over the files available at `source`; returns the current counts."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +70,7 @@ def run_orders_per_minute(spark: SparkSession, source: str, root: str, files_per
         counts = distinct.groupBy("day", F.col("pickup_warehouse_id").alias("warehouse_id"), minute)
         _write_days(counts.agg(F.count(F.lit(1)).alias("orders_min")), f"{root}/counts")
 
-    _run(spark, source, root, files_per_trigger, count)
+    _run(spark, source, root, per_trigger, count)
     return read_log(spark, f"{root}/counts", COUNT_SCHEMA).select("warehouse_id", "ts_min", "orders_min")
 
 
@@ -104,14 +106,14 @@ def flagged_orders(orders: DataFrame, warehouses: DataFrame, grid: DataFrame) ->
 
 
 def run_order_validation(
-    spark: SparkSession, source: str, warehouses: DataFrame, grid: DataFrame, root: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, warehouses: DataFrame, grid: DataFrame, root: str, per_trigger: int | str | None = 1
 ) -> DataFrame:
     """Runs validation over the files at `source`; returns orders with repeats or problems."""
 
     def validate(batch: DataFrame, batch_id: int) -> None:
         _write_days(flagged_orders(arrived(batch, batch_id, root), warehouses, grid), f"{root}/report")
 
-    _run(spark, source, root, files_per_trigger, validate)
+    _run(spark, source, root, per_trigger, validate)
     report = read_log(spark, f"{root}/report", REPORT_SCHEMA)
     per_order = report.groupBy("order_id").agg(
         F.sum("copies").cast("bigint").alias("copies"), *[F.bool_or(f).alias(f) for f in FLAGS]

@@ -85,3 +85,21 @@ def test_stream_loads_each_drop_once_in_order(spark):
     assert {r.file_name: tuple(r) for r in got.collect()} == expected
     assert {r.file_name: tuple(r) for r in again.collect()} == expected
     assert sorted(r.order_id for r in spark.table("drops_stream_test.delivery_orders").collect()) == [1, 2]
+
+
+def test_stream_judges_a_file_whole_when_its_lines_are_stored_apart(spark):
+    # Lines made up for the test: the only bad one lies in the first of two stored parts.
+    order = "{i},2024-12-05 10:00:00,101,5,2,2024-12-05 10:30:00,,assigned"
+    lines = _lines({"drop-c/orders.csv": [ORDERS_HEADER, "not an order", *[order.format(i=i) for i in range(4)]]})
+    src, root = tempfile.mkdtemp(prefix="dropgrid-drops-src-"), tempfile.mkdtemp(prefix="dropgrid-drops-state-")
+    for i in range(2):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(lines.slice(i * 3, 3), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = SR.run_csv_drops(spark, src, root, namespace="drops_apart_test")
+    assert [tuple(r) for r in got.collect()] == [("drop-c/orders.csv", "delivery_orders", 5, 0, False)]
+    # A later drop is loaded by itself.
+    pq.write_table(_lines({"drop-d/orders.csv": [ORDERS_HEADER, order.format(i=9)]}), os.path.join(src, "part-9.parquet"))
+    again = SR.run_csv_drops(spark, src, root, namespace="drops_apart_test")
+    assert sorted((r.file_name, r.accepted) for r in again.collect()) == [("drop-c/orders.csv", False), ("drop-d/orders.csv", True)]
+    assert [r.order_id for r in spark.table("drops_apart_test.delivery_orders").collect()] == [9]
