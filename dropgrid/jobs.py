@@ -689,7 +689,7 @@ def stream_orders_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Order counts per warehouse and minute, maintained as orders stream in."""
     t = load_tables(spark, folder)
     source = t.path("delivery_orders")
-    return SO.run_orders_per_minute(spark, source, _stream_root(spark, "orders_per_minute", source))
+    return SO.run_orders_per_minute(spark, source, _stream_root(spark, "orders_per_minute", source), LV.BACKLOG_BATCH)
 
 
 def stream_order_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,18 @@ from dropgrid import jobs
 from dropgrid.operators import forecast as FC
 from dropgrid.operators.staging import distinct_orders
 from dropgrid.sources.tables import load_tables
+from dropgrid.streaming import common as LV
 from dropgrid.streaming import orders as SO
 from dropgrid.streaming import live_kpis as LK
 from dropgrid.streaming import reports as SR
 
 
+# Jobs on the order stream, each with the name of its state.
+STREAM_JOBS = [
+    ("stream_orders_per_minute", "orders_per_minute"),
+]
+
+
 def _split(src: str, parts: int) -> str:
     """Copies a table into `parts` files in row (arrival) order, oldest file first."""
     out = tempfile.mkdtemp(prefix="dropgrid-stream-src-")
@@ -117,3 +124,19 @@ def test_forecast_stream_issues_at_stream_clock(spark, sf001, split_orders):
     expected = FC.demand_forecast(t.warehouses, t.delivery_orders, last)
     mine = got.filter(F.col("issued_at") == F.lit(last).cast("timestamp_ntz")).drop("issued_at")
     assert _rows(mine.select(*expected.columns)) == _rows(expected)
+
+
+def _folder_of(sf: str, orders: str) -> str:
+    """The tables of `sf` with its orders taken from the folder `orders`."""
+    folder = tempfile.mkdtemp(prefix="dropgrid-stream-tables-")
+    for name in os.listdir(sf):
+        os.symlink(orders if name == "delivery_orders.parquet" else os.path.join(sf, name), os.path.join(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("job, state", STREAM_JOBS)
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, split_orders, job, state):
+    folder = _folder_of(sf001, split_orders)
+    getattr(jobs, job)(spark, folder).count()
+    root = LV.state_root(spark, state, os.path.join(folder, "delivery_orders.parquet"))
+    assert [f for f in os.listdir(f"{root}/checkpoint/commits") if f.isdigit()] == ["0"]
