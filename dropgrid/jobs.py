@@ -697,7 +697,7 @@ def stream_order_validation(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     source = t.path("delivery_orders")
     root = _stream_root(spark, "order_validation", source)
-    return SO.run_order_validation(spark, source, t.warehouses, t.grid_cells, root)
+    return SO.run_order_validation(spark, source, t.warehouses, t.grid_cells, root, LV.BACKLOG_BATCH)
 
 
 def stream_warehouse_kpis(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

@@ -20,6 +20,7 @@ from dropgrid.streaming import reports as SR
 # Jobs on the order stream, each with the name of its state.
 STREAM_JOBS = [
     ("stream_orders_per_minute", "orders_per_minute"),
+    ("stream_order_validation", "order_validation"),
 ]
 
 
