@@ -706,7 +706,7 @@ def stream_warehouse_kpis(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
     source = t.path("delivery_orders")
     root = _stream_root(spark, f"live_kpis_{str(as_of).replace(' ', 'T').replace(':', '')}", source)
     dims = (t.warehouses, t.grid_cells, t.vehicles, t.disruptions, t.legacy_disruptions)
-    return LK.run_warehouse_kpis(spark, source, dims, root, as_of)
+    return LK.run_warehouse_kpis(spark, source, dims, root, as_of, LV.BACKLOG_BATCH)
 
 
 def stream_csv_drops(spark: SparkSession, folder: str, namespace: str = "delivery_stream") -> DataFrame:

@@ -21,6 +21,7 @@ from dropgrid.streaming import reports as SR
 STREAM_JOBS = [
     ("stream_orders_per_minute", "orders_per_minute"),
     ("stream_order_validation", "order_validation"),
+    ("stream_warehouse_kpis", "live_kpis_2025-01-01T090000"),
 ]
 
 
