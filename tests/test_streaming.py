@@ -142,3 +142,11 @@ def test_a_backlog_of_small_files_is_one_batch(spark, sf001, split_orders, job,
     getattr(jobs, job)(spark, folder).count()
     root = LV.state_root(spark, state, os.path.join(folder, "delivery_orders.parquet"))
     assert [f for f in os.listdir(f"{root}/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_forecast_stream_keeps_two_hours_of_orders(spark, sf001, split_orders):
+    root = tempfile.mkdtemp(prefix="dropgrid-stream-")
+    SR.run_demand_forecast(spark, split_orders, load_tables(spark, sf001).warehouses, root)
+    for batch in range(4):
+        first, last = spark.read.parquet(f"{root}/recent/batch_id={batch}").selectExpr("min(created_at)", "max(created_at)").first()
+        assert (last - first).total_seconds() <= 122 * 60
