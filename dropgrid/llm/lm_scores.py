@@ -4,7 +4,7 @@ Each bit of a text's next byte is predicted from the last one, two, three and
 four bytes, and from the current word so far. Every context's zeros and ones, counted over all training texts, lie in a
 hashed table. The predictions are combined in the logistic domain with weights
 that a gate selects, by the bit's place and the longest context seen before.
-Weights are learned online in each partition of a bounded sample, each text's
+Weights are learned online in each partition of the training texts, each text's
 own occurrence taken out of the counts, and averaged. A last map, also learned, corrects the
 mix by how often its level came true. The sum over all bits is the text's
 log probability; an end mark is part of it, so texts of all lengths share one.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,20 @@ ORDERS = 5
 CELL_BITS = 22
 SEGMENTS = 64
 LEVELS = 33
+#: Grams that a task remembers, as a power of two.
+KNOWN_BITS = 22
 #: Bytes of text in one block.
 BLOCK_BYTES = 32 * 2**20
 
 _U = np.uint64
+#: Texts have no byte 255.
+NO_GRAM = _U(2**64 - 1)
+#: For every byte: its bits from the highest, and where the bits before lead to among the cells of half a byte.
+BITS = np.arange(256) >> np.arange(7, -1, -1)[:, None] & 1
+NODES = np.array([[1 << bit % 4 | (byte >> 8 - bit) & (1 << bit % 4) - 1 for byte in range(256)] for bit in range(8)])
 
 
-def slices(texts: pa.Array, most: int = 2**19) -> Iterator[list[str]]:
+def slices(texts: pa.Array, most: int = 2**16) -> Iterator[list[str]]:
     """The texts in order, in lists of up to `most` bytes or one text: what follows takes some hundred bytes a byte."""
     rows, size = [], 0
     for text in texts:
@@ -55,6 +63,16 @@ def slices(texts: pa.Array, most: int = 2**19) -> Iterator[list[str]]:
         yield rows
 
 
+@lru_cache(maxsize=1)
+def powers(size: int) -> list[np.ndarray]:
+    """The first 2**size powers of an odd number and of its inverse."""
+    found = [np.full(2**size, base, _U) for base in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64))]
+    for values in found:
+        values[0] = 1
+        np.multiply.accumulate(values, out=values)
+    return found
+
+
 def grams(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts with what it is predicted from, and where each text begins.
 
@@ -69,10 +87,7 @@ def grams(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
         packed[back:] |= raw[:-back].astype(_U) << _U(8 * back)
     # Sums of bytes times growing powers give a word's hash as a difference,
     # moved back to the first power.
-    power = np.full(len(raw), 0x9E3779B97F4A7C15, _U)
-    inverse = np.full(len(raw), pow(0x9E3779B97F4A7C15, -1, 2**64), _U)
-    power[0] = inverse[0] = 1
-    power, inverse = np.multiply.accumulate(power), np.multiply.accumulate(inverse)
+    power, inverse = (values[: len(raw)] for values in powers(len(raw).bit_length()))
     before = np.concatenate([[_U(0)], np.cumsum((raw.astype(_U) + _U(1)) * power, dtype=_U)[:-1]])
     place = np.arange(len(raw))
     blank = (raw <= 32) & (place < len(raw) - 1)
@@ -95,116 +110,145 @@ def contexts(own: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def cells(context: np.ndarray, own: np.ndarray, bit: int) -> np.ndarray:
-    """The table cell of each gram's context together with the bits of the byte before `bit`."""
-    node = (own & _U(255) | _U(256)) >> _U(8 - bit)
-    return (((context + node * _U(0xC2B2AE3D27D4EB4F)) * _U(0x9FB21C651E98DF25)) >> _U(64 - CELL_BITS)).view(np.int64)
+def slots(own: np.ndarray) -> np.ndarray:
+    """Where a task remembers each gram."""
+    return ((own * _U(0x9E3779B97F4A7C15)) >> _U(64 - KNOWN_BITS)).view(np.int64)
+
 
+def by_bit(values: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """A row for each bit, with what `values` has for each gram's byte."""
+    return values.take((own & _U(255)).view(np.int64), axis=1)
 
-def bits(own: np.ndarray, bit: int) -> np.ndarray:
-    return ((own >> _U(7 - bit)) & _U(1)).astype(np.int64)
+
+def cells(context: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The table cell of each gram's context at each of its byte's eight bits.
+
+    The cells of half a byte lie side by side, so that they are fetched together.
+    """
+    line = lambda h: ((h * _U(0x9FB21C651E98DF25)) >> _U(64 - CELL_BITS)).view(np.int64)
+    at = by_bit(NODES, own)
+    at[:4] ^= line(context)
+    at[4:] ^= line(context + (own >> _U(4) & _U(15) | _U(16)) * _U(0xC2B2AE3D27D4EB4F))
+    return at
 
 
 class Mixer:
     """Predicts the bits of grams from the count table, weights and correction map."""
 
     def __init__(self, table: np.ndarray, weights: np.ndarray | None = None, levels: np.ndarray | None = None):
+        self.weights = np.full((ORDERS, 8 * (ORDERS + 1)), 0.3) if weights is None else weights
+        self.levels = np.zeros((2, 8 * LEVELS)) if levels is None else levels
         self.table = table
-        self.weights = np.full((8 * (ORDERS + 1), ORDERS), 0.3) if weights is None else weights
-        self.levels = np.zeros((2, 8, LEVELS)) if levels is None else levels
-        self.logits = np.log((table[1] + 0.05) / (table[0] + 0.05)).astype(np.float32)
-        self.seen = table.any(axis=0)
-        self.known = np.zeros(2**22, _U)
-        self.values = np.zeros(2**22, np.float32)
-
-    def inputs(self, own: np.ndarray, hashes: list[np.ndarray], bit: int, without_self: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions in the logistic domain, and the gate."""
-        x, gate, one = np.empty((len(own), ORDERS)), np.zeros(len(own), np.int64), bits(own, bit)
-        for order, context in enumerate(hashes, 1):
-            at = cells(context, own, bit)
-            if without_self:
-                zeros, ones = self.table[0][at] - (1 - one), self.table[1][at] - one
-                x[:, order - 1] = np.log((ones + 0.05) / (zeros + 0.05))
-                gate[zeros + ones > 0] = order
-            else:
-                x[:, order - 1] = self.logits[at]
-                gate[self.seen[at]] = order
-        return x, gate + bit * (ORDERS + 1)
-
-    def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((x * self.weights[gate]).sum(axis=1), -12, 12)
+
+    def prepare(self) -> Mixer:
+        """Ends learning: works out what scoring looks up."""
+        zeros, ones = self.table.view(np.uint32).reshape(-1, 2).T
+        self.logits = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)), dtype=np.float32)
+        # Only cells without counts are 0.
+        self.logits[(self.logits == 0) & (self.table > 0)] = 1e-6
+        self.known, self.values = np.full(2**KNOWN_BITS, NO_GRAM), np.zeros(2**KNOWN_BITS, np.float32)
+        return self
+
+    def mixed(self, x: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted sum of the predictions in the logistic domain, and the gate."""
+        gate = np.repeat(np.arange(8) * (ORDERS + 1), x[0].shape[1]).reshape(x[0].shape)
+        longest = np.zeros(gate.shape, np.int64)
+        for order, known in enumerate(seen, 1):
+            np.copyto(longest, order, where=known)
+        gate += longest
+        t = sum(weights.astype(np.float32)[gate] * part for weights, part in zip(self.weights, x))
+        return np.clip(t, -12, 12), gate
 
     def learn(self, own: np.ndarray, counts: np.ndarray, rate: float = 0.1, step: int = 4096) -> None:
         """Goes through the grams once: predict, then correct the weights and the map."""
         for at in range(0, len(own), step):
-            part, n = own[at : at + step], np.minimum(counts[at : at + step], 50)
-            hashes = contexts(part)
-            for bit in range(8):
-                x, gate = self.inputs(part, hashes, bit, without_self=True)
-                t, one = self.mixed(x, gate), bits(part, bit)
-                error = (one - 1 / (1 + np.exp(-t))) * n
-                mass = np.bincount(gate, n, len(self.weights)) + 1
-                for k in range(ORDERS):
-                    self.weights[:, k] += rate * np.bincount(gate, error * x[:, k], len(self.weights)) / mass
-                np.add.at(self.levels, (one, bit, self.level(t)), n)
+            part, n = own[at : at + step], np.tile(counts[at : at + step].astype(float), 8)
+            one, x, seen = by_bit(BITS, part), [], []
+            # The gram itself is taken out of the counts.
+            itself = np.where(one, _U(1 << 32), _U(1))
+            for context in contexts(part):
+                others = self.table[cells(context, part)] - itself
+                pair = others.view(np.uint32).reshape(*one.shape, 2) + np.float32(0.05)
+                x.append(np.log(pair[..., 1] / pair[..., 0], dtype=np.float32))
+                seen.append(others > 0)
+            t, gate = self.mixed(x, seen)
+            error, gate = (one - 1 / (1 + np.exp(-t))).ravel() * n, gate.ravel()
+            mass = np.bincount(gate, n, self.weights.shape[1]) + 1
+            for weights, values in zip(self.weights, x):
+                weights += rate * np.bincount(gate, error * values.ravel(), len(mass)) / mass
+            place = self.level(t) + one * (8 * LEVELS)
+            self.levels += np.bincount(place.ravel(), n, self.levels.size).reshape(self.levels.shape)
 
     def level(self, t: np.ndarray) -> np.ndarray:
-        return np.rint((t + 12) * (LEVELS - 1) / 24).astype(int)
+        return np.rint((t + 12) * ((LEVELS - 1) / 24)).astype(np.int64) + np.arange(8)[:, None] * LEVELS
 
-    def log10(self, own: np.ndarray) -> np.ndarray:
+    def log10(self, own: np.ndarray, step: int = 4096) -> np.ndarray:
         """The log probability of each gram's last byte after the others."""
-        total, hashes = np.zeros(len(own)), contexts(own)
-        for bit in range(8):
-            t = self.mixed(*self.inputs(own, hashes, bit, without_self=False))
-            seen = self.levels[:, bit, self.level(t)]
-            p = 1 / (1 + np.exp(-t))
-            p = (p + (seen[1] + 8 * p) / (seen.sum(axis=0) + 8)) / 2
-            total += np.log10(np.where(bits(own, bit) == 1, p, 1 - p))
+        total, (zeros, ones) = np.zeros(len(own)), self.levels
+        for at in range(0, len(own), step):
+            part = own[at : at + step]
+            x = [self.logits[cells(context, part)] for context in contexts(part)]
+            t = self.mixed(x, [values != 0 for values in x])[0].astype(float)
+            p, level = 1 / (1 + np.exp(-t)), self.level(t)
+            p = (p + (ones[level] + 8 * p) / ((zeros + ones)[level] + 8)) / 2
+            total[at : at + step] = np.log10(np.where(by_bit(BITS, part), p, 1 - p)).sum(axis=0)
         return total
 
     def scores(self, rows: list[str]) -> np.ndarray:
         """The log10 probability of each text."""
         own, starts = grams(rows)
-        distinct, at = np.unique(own, return_inverse=True)
-        slot = ((distinct * _U(0x9E3779B97F4A7C15)) >> _U(42)).astype(np.int64)
+        slot = slots(own)
         found = self.values[slot].astype(np.float64)
-        new = self.known[slot] != distinct + _U(1)
-        found[new] = self.log10(distinct[new])
-        self.known[slot[new]], self.values[slot[new]] = distinct[new] + _U(1), found[new]
-        return np.add.reduceat(found[at], starts)
+        new = np.flatnonzero(self.known[slot] != own)
+        distinct, at = np.unique(own[new], return_inverse=True)
+        # Rounded as it is kept, so that a score does not depend on what was seen before.
+        values, slot = self.log10(distinct).astype(np.float32), slots(distinct)
+        found[new] = values[at]
+        self.known[slot], self.values[slot] = distinct, values
+        return np.add.reduceat(found, starts)
+
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of a partition and their counts, in no order.
 
-def _counted(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct grams of a partition and their counts, handed on whenever `most` have gathered."""
-    own, counts = np.zeros(0, _U), np.zeros(0, np.int64)
+    Counts gather in a table of fixed size. A gram that has to make room for
+    another is handed on, so it can come again with further counts.
+    """
+    known, counts = np.full(2**KNOWN_BITS, NO_GRAM), np.zeros(2**KNOWN_BITS, np.int64)
     for batch in batches:
-        for rows in slices(batch["text"], 2**22):
-            new, n = np.unique(grams(rows)[0], return_counts=True)
-            place = np.searchsorted(own, new)
-            old = place < len(own)
-            old[old] = own[place[old]] == new[old]
-            counts[place[old]] += n[old]
-            own, counts = np.insert(own, place[~old], new[~old]), np.insert(counts, place[~old], n[~old])
-            if len(own) >= most:
-                yield own, counts
-                own, counts = np.zeros(0, _U), np.zeros(0, np.int64)
-    if len(own):
-        yield own, counts
+        for rows in slices(batch["text"]):
+            own = grams(rows)[0]
+            slot = slots(own)
+            old = known[slot] == own
+            np.add.at(counts, slot[old], 1)
+            new, n = np.unique(own[~old], return_counts=True)
+            slot = slots(new)
+            leaving = np.unique(slot[counts[slot] > 0])
+            yield known[leaving], counts[leaving]
+            known[slot] = new
+            stays = known[slot] == new
+            counts[slot[stays]] = n[stays]
+            yield new[~stays], n[~stays]
+    rest = counts > 0
+    yield known[rest], counts[rest]
 
 
 def count_table(training: DataFrame) -> np.ndarray:
-    """Zeros and ones in every cell, over all training texts: a table of fixed size, 32 MB."""
+    """Zeros and ones in every cell, over all training texts: a table of fixed size, 32 MB.
+
+    A cell is one number: its zeros, and its ones times 2**32.
+    """
     width = 2**CELL_BITS // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, 2**CELL_BITS), "<u4")
+        table = np.zeros(2**CELL_BITS, _U)
         for gathered, counts in _counted(batches):
-            for at in range(0, len(gathered), 2**18):
-                own, n = gathered[at : at + 2**18], counts[at : at + 2**18].astype("<u4")
-                for context in contexts(own):
-                    for bit in range(8):
-                        np.add.at(table.reshape(-1), bits(own, bit) * 2**CELL_BITS + cells(context, own, bit), n)
-        parts = [table[:, at : at + width].tobytes() for at in range(0, 2**CELL_BITS, width)]
+            for at in range(0, len(gathered), 4096):
+                part = gathered[at : at + 4096]
+                n = counts[at : at + 4096].astype(_U) << (by_bit(BITS, part).astype(_U) << _U(5))
+                for context in contexts(part):
+                    np.add.at(table, cells(context, part).ravel(), n.ravel())
+        parts = [table[at : at + width].tobytes() for at in range(0, 2**CELL_BITS, width)]
         yield pa.RecordBatch.from_pydict({"segment": range(SEGMENTS), "counts": parts})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,34 +262,27 @@ def count_table(training: DataFrame) -> np.ndarray:
         )
 
     schema = "segment long, counts binary"
-    table = np.zeros((2, 2**CELL_BITS), np.uint32)
+    table = np.zeros(2**CELL_BITS, _U)
     for r in training.select("text").mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).collect():
-        table[:, r.segment * width : (r.segment + 1) * width] = np.frombuffer(r.counts, "<u4").reshape(2, width)
+        table[r.segment * width : (r.segment + 1) * width] = np.frombuffer(r.counts, _U)
     return table
 
 
-def train(training: DataFrame, mixing_texts: int = 20_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The count table, mixing weights and correction map of the given texts.
-
-    The counts cover all texts. The weights and the map, some 800 numbers, are
-    fitted on about `mixing_texts` of them, chosen by a hash of their ids.
-    """
+def train(training: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count table, mixing weights and correction map, all learned from every given text."""
     table = count_table(training)
     shared = training.sparkSession.sparkContext.broadcast(table)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, mass, order = Mixer(shared.value), 0, np.random.default_rng(0)
+        mixer, mass = Mixer(shared.value), 0
         for own, n in _counted(batches):
-            shuffled = order.permutation(len(own))
-            mixer.learn(own[shuffled], n[shuffled])
+            mixer.learn(own, n)
             mass += int(n.sum())
         if mass:
             yield pa.RecordBatch.from_pydict({"mass": [mass], "weights": [mixer.weights.ravel()], "levels": [mixer.levels.ravel()]})
 
     fresh = Mixer(table)
-    share = int(1_000_000 * min(1, mixing_texts / max(training.count(), 1)))
-    chosen = training.filter(F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1_000_000)) < share)
-    found = chosen.select("text").mapInArrow(learn, "mass long, weights array<double>, levels array<double>")
+    found = training.select("text").mapInArrow(learn, "mass long, weights array<double>, levels array<double>")
     weights, levels, mass = np.zeros(fresh.weights.size), np.zeros(fresh.levels.size), 0
     for r in found.collect():
         weights, levels, mass = weights + r.mass * np.array(r.weights), levels + np.array(r.levels), mass + r.mass
@@ -277,12 +314,12 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def judge(table: pa.Table, counts: pa.Table) -> pa.Table:
         logs = dict(zip(counts["word"].to_pylist(), np.log10(counts["n"].to_numpy() + 0.5).tolist()))
-        mixer, unknown, out = Mixer(*model.value), float(np.log10(0.5)), []
+        mixer, unknown, out = Mixer(*model.value).prepare(), float(np.log10(0.5)), []
         for rows in slices(table["text"]):
             for text, value in zip(rows, mixer.scores(rows).tolist()):
-                found = [logs.get(w) for w in text.encode().lower().split()]
-                known = [x for x in found if x is not None]
-                out.append((len(found), len(known), sum(known) + unknown * (len(found) - len(known)), value))
+                found = list(map(logs.get, text.encode().lower().split()))
+                missing = found.count(None)
+                out.append((len(found), len(found) - missing, sum(filter(None, found)) + unknown * missing, value))
         # Each word is counted as distinct in the first block that asked for it.
         first = int((counts["place"].to_numpy() == 0).sum())
         columns = [pa.array(c) for c in zip(*out)] if out else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
