@@ -34,10 +34,21 @@ def effect_pieces(disruptions: DataFrame, keys: list[str], effect: str, values)
     changes = changes.groupBy(*keys, F.col("c.since").alias("since")).agg(*per_value)
     by_time = Window.partitionBy(*keys).orderBy("since")
     largest = F.coalesce(*[F.when(F.sum(name).over(by_time) > 0, F.lit(value)) for value, name in counts.items()])
-    pieces = changes.select(*keys, "since", F.lead("since").over(by_time).alias("until"), largest.alias(effect))
+    changes = changes.select(*keys, "since", largest.alias(effect))
+    # Disruptions that begin or end beside a larger one cut nothing.
+    changes = changes.withColumn("_before", F.lag(effect).over(by_time)).filter(~F.col(effect).eqNullSafe(F.col("_before")))
+    pieces = changes.select(*keys, "since", F.lead("since").over(by_time).alias("until"), effect)
     return pieces.filter(F.col(effect).isNotNull())
 
 
+def spread_over_hours(pieces: DataFrame, times: DataFrame) -> DataFrame:
+    """A row for each hour (`_hour`) that a piece touches, between the first and last hour of the created_at in `times`."""
+    hours = times.agg(F.min(hour_key(F.col("created_at"))).alias("first"), F.max(hour_key(F.col("created_at"))).alias("last"))
+    bound = lambda name: hours.select(name).scalar()
+    pieces = pieces.withColumns({"_from": F.greatest(hour_key(F.col("since")), bound("first")), "_to": F.least(hour_key(F.col("until")), bound("last"))})
+    return pieces.filter("_from <= _to").withColumn("_hour", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+
+
 def effect_then(
     orders: DataFrame, pieces: DataFrame, keys: list[str], effect: str, none: Column, times: DataFrame | None = None
 ) -> DataFrame:
@@ -47,10 +58,7 @@ def effect_then(
     hours that have orders at all. `times` is a table cheaper to read than
     `orders` whose created_at covers theirs.
     """
-    hours = (times or orders).agg(F.min(hour_key(F.col("created_at"))).alias("first"), F.max(hour_key(F.col("created_at"))).alias("last"))
-    bound = lambda name: hours.select(name).scalar()
-    pieces = pieces.withColumns({"_from": F.greatest(hour_key(F.col("since")), bound("first")), "_to": F.least(hour_key(F.col("until")), bound("last"))})
-    pieces = pieces.filter("_from <= _to").withColumn("_hour", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+    pieces = spread_over_hours(pieces, times or orders)
     pieces = pieces.withColumnsRenamed({key: f"_{key}" for key in keys} | {effect: "_effect"})
     holds = (F.col("_hour") == hour_key(F.col("created_at"))) & (F.col("since") <= F.col("created_at")) & (F.col("created_at") < F.col("until"))
     for key in keys:

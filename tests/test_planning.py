@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from dropgrid import jobs
+from dropgrid.operators.quotes import effect_pieces
 from dropgrid.operators.tours import Wave
 from tests import golden as G
 from tests import plain_planning as P
@@ -50,3 +51,10 @@ def test_large_wave_is_planned_in_seconds():
     draw = random.Random(3)
     orders = [(i, draw.randrange(200), draw.randrange(200), draw.randrange(6)) for i in range(20_000)]
     assert len(list(Wave(orders).tours((100, 100), 10))) == len(orders)
+
+
+def test_outages_beside_larger_ones_cut_nothing(spark):
+    outages = [(1, G.at(8, 0), G.at(9, 0), 10), (1, G.at(8, 15), G.at(9, 30), 10), (1, G.at(8, 20), G.at(8, 40), 5)]
+    events = spark.createDataFrame(outages, "site_id long, starts_at timestamp_ntz, ends_at timestamp_ntz, minutes int")
+    pieces = effect_pieces(events, ["site_id"], "minutes", (5, 10)).collect()
+    assert [(p.since, p.until) for p in pieces] == [(G.at(8, 0), G.at(9, 30) + dt.timedelta(microseconds=1))]
