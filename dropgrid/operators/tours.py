@@ -1,14 +1,13 @@
 """Delivery tours with several stops, planned for each warehouse and quarter hour.
 
-A tour goes on to the nearest order that still fits. The orders of a wave are
-kept by size and cell, so that a stop is usually found by looking at the cells
-around the last one, ring by ring. Where the next stop is far away, all cells with
-fitting orders are compared at once.
+A tour begins at the order nearest to the warehouse, so orders are put in that
+sequence once. It goes on to the nearest order that still fits. This is usually
+found by looking at the cells around the last stop, ring by ring. Where the next
+stop is far away, all orders that fit are compared at once.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,93 +20,94 @@ from dropgrid.operators.fleet import placed_orders
 
 STOPS = "order_id long, warehouse_id long, wave_at timestamp_ntz, tour_no int, stop_no int, leg_km long"
 
-#: Cells to look up around a stop before all are compared.
-MOST_LOOKUPS = 300
-#: The position of a cell without orders: far from any other.
+#: The number of a cell is its x times this, plus its y.
+ROW = 2**40
+#: The position of an order that is on a tour: far from any other.
 GONE = 2**40
 
 
-def ring(x: int, y: int, km: int) -> Iterator[tuple[int, int]]:
-    """The positions at distance `km` of (x, y)."""
-    if km == 0:
-        yield x, y
-    for i in range(km):
-        yield from ((x + i, y + km - i), (x + km - i, y - i), (x - i, y - km + i), (x - km + i, y + i))
+def ring(km: int) -> list[int]:
+    """What to add to a cell's number for the cells at distance `km`."""
+    sides = [((i, km - i), (km - i, -i), (-i, i - km), (i - km, i)) for i in range(km)]
+    return [x * ROW + y for side in sides for x, y in side] or [0]
 
 
-class SameSize:
-    """The orders of a wave with the same number of items, by cell."""
+#: The rings to look at before all orders are compared: some 300 cells.
+RINGS = [ring(km) for km in range(13)]
+
 
-    def __init__(self):
-        self.place: dict[tuple[int, int], int] = {}
-        self.ids: list[list[int]] = []
+class SameSize:
+    """The positions of the orders with the same number of items, by id."""
 
-    def add(self, order: int, cell: tuple[int, int]) -> None:
-        if self.place.setdefault(cell, len(self.ids)) == len(self.ids):
-            self.ids.append([])
-        heapq.heappush(self.ids[self.place[cell]], order)
+    def __init__(self, numbers: np.ndarray, x: np.ndarray, y: np.ndarray):
+        self.numbers, self.x, self.y, self.left = numbers, x[numbers], y[numbers], len(numbers)
 
-    def close(self) -> None:
-        """Ends adding: keeps each cell's position and smallest order as arrays as well."""
-        self.x, self.y = np.array(list(self.place)).T
-        self.first = np.array([ids[0] for ids in self.ids])
+    def take(self, number: int) -> None:
+        self.x[np.searchsorted(self.numbers, number)] = GONE
+        self.left -= 1
+        if 2 * self.left < len(self.x):
+            rest = self.x != GONE
+            self.numbers, self.x, self.y = self.numbers[rest], self.x[rest], self.y[rest]
 
-    def nearest(self, x: int, y: int) -> tuple[int, int, tuple[int, int]]:
-        """(distance, id, cell) of the nearest order, from comparing all cells."""
+    def nearest(self, x: int, y: int) -> tuple[int, int]:
+        """(distance, number) of the nearest order, from comparing all."""
         km = np.abs(self.x - x) + np.abs(self.y - y)
-        close = np.flatnonzero(km == km.min())
-        i = close[self.first[close].argmin()]
-        return int(km[i]), int(self.first[i]), (int(self.x[i]), int(self.y[i]))
-
-    def take(self, cell: tuple[int, int]) -> None:
-        """Removes the first order of a cell."""
-        i = self.place[cell]
-        heapq.heappop(self.ids[i])
-        if self.ids[i]:
-            self.first[i] = self.ids[i][0]
-        else:
-            del self.place[cell]
-            self.x[i] = GONE
+        i = km.argmin()
+        return int(km[i]), int(self.numbers[i])
 
 
 class Wave:
-    """The orders of one warehouse and quarter hour that are on no tour yet."""
+    """The orders of one warehouse and quarter hour that are on no tour yet, numbered by id."""
 
     def __init__(self, orders: list[tuple[int, int, int, int]]):
-        self.sizes: dict[int, SameSize] = {}
-        for order, x, y, items in orders:
-            self.sizes.setdefault(items, SameSize()).add(order, (x, y))
-        for same in self.sizes.values():
-            same.close()
-
-    def nearest(self, x: int, y: int, room: float) -> tuple[int, int, tuple[int, int], int] | None:
-        """(distance, id, cell, size) of the nearest order of at most `room` items, ties to the smaller id."""
-        fitting = [(size, same) for size, same in self.sizes.items() if size <= room]
-        km, most = 0, min(MOST_LOOKUPS, sum(len(same.place) for _, same in fitting))
-        while 2 * km * km * len(fitting) < most:
-            found = [(km, same.ids[same.place[cell]][0], cell, size) for cell in ring(x, y, km) for size, same in fitting if cell in same.place]
-            if found:
-                return min(found)
-            km += 1
-        return min(((*same.nearest(x, y), size) for size, same in fitting), default=None)
-
-    def take(self, cell: tuple[int, int], size: int) -> None:
-        """Removes the first order of a cell and size."""
-        self.sizes[size].take(cell)
-        if not self.sizes[size].place:
+        self.ids, self.xs, self.ys, self.items = zip(*sorted(orders))
+        self.x, self.y, items = (np.array(values, np.int64) for values in (self.xs, self.ys, self.items))
+        self.sizes = {int(size): SameSize(np.flatnonzero(items == size), self.x, self.y) for size in np.unique(items)}
+        # Each cell's orders by size, the smallest id last.
+        self.cells: dict[int, dict[int, list[int]]] = {}
+        for number in range(len(orders) - 1, -1, -1):
+            cell = self.cells.setdefault(self.xs[number] * ROW + self.ys[number], {})
+            cell.setdefault(self.items[number], []).append(number)
+
+    def nearest(self, x: int, y: int, room: int) -> tuple[int, int] | None:
+        """(distance, number) of the nearest order of at most `room` items, ties to the smaller id."""
+        fitting = [same for size, same in self.sizes.items() if size <= room]
+        left, cell = sum(same.left for same in fitting), x * ROW + y
+        for km, around in enumerate(RINGS):
+            if 2 * km * km > left:
+                break
+            near = [self.cells[cell + step] for step in around if cell + step in self.cells]
+            if found := [numbers[-1] for sizes in near for size, numbers in sizes.items() if size <= room]:
+                return km, min(found)
+        return min((same.nearest(x, y) for same in fitting), default=None)
+
+    def take(self, number: int) -> None:
+        """Removes an order, the first of its cell and size."""
+        cell, size = self.xs[number] * ROW + self.ys[number], self.items[number]
+        self.cells[cell][size].pop()
+        if not self.cells[cell][size]:
+            del self.cells[cell][size]
+        if not self.cells[cell]:
+            del self.cells[cell]
+        self.sizes[size].take(number)
+        if not self.sizes[size].left:
             del self.sizes[size]
 
     def tours(self, home: tuple[int, int], capacity: int) -> Iterator[tuple[int, int, int, int]]:
         """(order id, tour, stop, distance from the stop before) until no order is left."""
-        tour = 0
-        while self.sizes:
-            tour, stop, load, at = tour + 1, 0, 0, home
-            # The first order of a tour fits whatever its size.
-            while found := self.nearest(*at, capacity - load if stop else float("inf")):
-                km, order, at, size = found
-                self.take(at, size)
-                stop, load = stop + 1, load + size
-                yield order, tour, stop, km
+        from_home = np.abs(self.x - home[0]) + np.abs(self.y - home[1])
+        tour, used = 0, bytearray(len(self.ids))
+        # The first order of a tour fits whatever its size.
+        for first in np.argsort(from_home, kind="stable").tolist():
+            if used[first]:
+                continue
+            tour, stop, load, found = tour + 1, 0, 0, (int(from_home[first]), first)
+            while found:
+                km, number = found
+                self.take(number)
+                used[number], stop, load = 1, stop + 1, load + self.items[number]
+                yield self.ids[number], tour, stop, km
+                found = self.nearest(self.xs[number], self.ys[number], capacity - load)
 
 
 def plan_tours(orders: DataFrame, warehouses: DataFrame, grid: DataFrame, capacity: int = 10) -> DataFrame:

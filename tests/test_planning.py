@@ -8,7 +8,7 @@ import pytest
 
 from dropgrid import jobs
 from dropgrid.operators.quotes import effect_pieces
-from dropgrid.operators.tours import Wave
+from dropgrid.operators.tours import SameSize, Wave
 from tests import golden as G
 from tests import plain_planning as P
 
@@ -58,3 +58,13 @@ def test_outages_beside_larger_ones_cut_nothing(spark):
     events = spark.createDataFrame(outages, "site_id long, starts_at timestamp_ntz, ends_at timestamp_ntz, minutes int")
     pieces = effect_pieces(events, ["site_id"], "minutes", (5, 10)).collect()
     assert [(p.since, p.until) for p in pieces] == [(G.at(8, 0), G.at(9, 30) + dt.timedelta(microseconds=1))]
+
+
+def test_effort_of_an_order_does_not_grow_with_its_wave(monkeypatch):
+    compared = []
+    nearest = SameSize.nearest
+    monkeypatch.setattr(SameSize, "nearest", lambda same, x, y: compared.append(len(same.x)) or nearest(same, x, y))
+    draw = random.Random(4)
+    orders = [(i, draw.randrange(100), draw.randrange(100), draw.randrange(1, 6)) for i in range(20_000)]
+    assert len(list(Wave(orders).tours((50, 50), 10))) == len(orders)
+    assert sum(compared) < 100 * len(orders)
