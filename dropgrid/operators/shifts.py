@@ -16,6 +16,8 @@ from dropgrid.operators.staging import stage_warehouses
 from dropgrid.operators.trips import prep_minutes, travel_baseline
 
 HOUR = 60 * MINUTE
+#: Orders whose departures and returns one task puts in order.
+TASK_ORDERS = 100_000
 
 
 def vehicles_out(orders: DataFrame, warehouses: DataFrame, grid: DataFrame) -> DataFrame:
@@ -33,6 +35,9 @@ def vehicles_out(orders: DataFrame, warehouses: DataFrame, grid: DataFrame) -> D
     change = lambda at, n: F.struct(at.alias("at"), F.lit(n).alias("n"))
     both = F.array(change(F.greatest("leaves", "hour"), 1), change(F.col("back"), -1))
     changes = trips.withColumn("hour", F.explode(hours)).select("warehouse_id", "hour", F.inline(both))
+    # More orders make more tasks, not larger ones.
+    tasks = max(int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")), orders.count() // TASK_ORDERS)
+    changes = changes.repartition(tasks, "warehouse_id", "hour")
     changes = changes.groupBy("warehouse_id", "hour", "at").agg(F.sum("n").alias("n"))
     so_far = Window.partitionBy("warehouse_id", "hour").orderBy("at")
     return changes.withColumn("out", F.sum("n").over(so_far)).groupBy("warehouse_id", "hour").agg(F.max("out").alias("out"))

@@ -7,8 +7,10 @@ import tempfile
 import pytest
 
 from dropgrid import jobs
+from dropgrid.operators import shifts
 from dropgrid.operators.quotes import effect_pieces
 from dropgrid.operators.tours import SameSize, Wave
+from dropgrid.sources.tables import load_tables
 from tests import golden as G
 from tests import plain_planning as P
 
@@ -68,3 +70,9 @@ def test_effort_of_an_order_does_not_grow_with_its_wave(monkeypatch):
     orders = [(i, draw.randrange(100), draw.randrange(100), draw.randrange(1, 6)) for i in range(20_000)]
     assert len(list(Wave(orders).tours((50, 50), 10))) == len(orders)
     assert sum(compared) < 100 * len(orders)
+
+
+def test_more_orders_make_more_tasks(spark, monkeypatch):
+    t = load_tables(spark, _city(spark, 5))
+    monkeypatch.setattr(shifts, "TASK_ORDERS", 10)
+    assert shifts.vehicles_out(t.delivery_orders, t.warehouses, t.grid_cells).rdd.getNumPartitions() == 34
