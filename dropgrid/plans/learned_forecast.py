@@ -27,6 +27,7 @@ from dropgrid import config
 from dropgrid.functions import add_minutes, as_of_literal, minute_of_day
 from dropgrid.operators.staging import distinct_orders
 from dropgrid.plans.forecast_history import arrivals_at, recent_rates_at, spine_at
+from dropgrid.session import materialize
 
 NUMERIC = ["log_recent", "log_base"]
 
@@ -87,7 +88,7 @@ def demand_model() -> Pipeline:
     encode = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], dropLast=True)
     assemble = VectorAssembler(inputCols=[*NUMERIC, "hour_vec", "weekday_vec"], outputCol="features")
     glm = GeneralizedLinearRegression(
-        family="poisson", link="log", labelCol="orders", featuresCol="features", maxIter=25, regParam=1e-4
+        family="poisson", link="log", labelCol="orders", weightCol="minutes", featuresCol="features", maxIter=25, regParam=1e-4
     )
     return Pipeline(stages=[encode, assemble, glm])
 
@@ -100,10 +101,15 @@ def training_ticks(ticks: DataFrame, before) -> DataFrame:
 
 
 def fit(warehouses: DataFrame, orders: DataFrame, ticks: DataFrame, before) -> PipelineModel:
-    """Fits the model on hourly ticks before `before`, from orders created before it."""
+    """Fits the model on hourly ticks before `before`, from orders created before it.
+
+    Minutes with the same features are one example: their mean, weighted by
+    their number, fits the same model. The examples are stored, as the solver reads them many times.
+    """
     past = orders.filter(F.col("created_at") < as_of_literal(before))
     train = feature_rows(warehouses, past, past, training_ticks(ticks, before))
-    return demand_model().fit(train)
+    alike = train.groupBy(*NUMERIC, "hour", "weekday").agg(F.avg("orders").alias("orders"), F.count("*").cast("double").alias("minutes"))
+    return demand_model().fit(materialize(alike))
 
 
 def forecast(model: PipelineModel, warehouses: DataFrame, orders: DataFrame, instants: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The learned forecast must beat simple baselines on held-out ticks."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from dropgrid import jobs
@@ -39,3 +41,13 @@ def test_job_forecasts_every_warehouse_hour(spark, sf001):
     df = jobs.learned_demand_forecast(spark, sf001)
     assert df.count() == load_tables(spark, sf001).warehouses.count() * 60
     assert df.filter((F.col("forecast_orders_per_min") < 0) | F.col("forecast_orders_per_min").isNull()).count() == 0
+
+
+def test_minutes_alike_are_one_stored_example(spark, sf0001, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(LF, "demand_model", lambda: SimpleNamespace(fit=fitted.append))
+    t = load_tables(spark, sf0001)
+    ticks = t.clock_ticks.filter(F.col("as_of") < F.lit("2024-12-06 00:00:00").cast("timestamp_ntz"))
+    LF.fit(t.warehouses, t.delivery_orders, ticks, CUT)
+    minutes = LF.training_ticks(ticks, CUT).count() * t.warehouses.count() * 60
+    assert fitted[0].count() < minutes / 20 and fitted[0].agg(F.sum("minutes")).first()[0] == minutes
