@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,20 +52,34 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], most: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts twice."""
+    for batch in batches:
+        for at in range(0, len(batch), most):
+            yield batch.slice(at, most)
+
+
 _KEPT: dict = {}
 
 
 def kept(key: tuple, make: Callable[[], T]) -> T:
     """What `make` returns for `key`, kept by a worker process for its later tasks.
 
-    Only the latest is kept: a worker that goes on to other work frees it.
+    Only the latest is kept: a worker that goes on to other work frees it first.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        free_kept()
         _KEPT[key] = make()
     return _KEPT[key]
 
 
+def free_kept() -> None:
+    """Frees what `kept` holds, for tasks that have no use for it."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()  # an object that refers to itself would stay in memory until the next collection
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Adds a column that is computed once a row.
 

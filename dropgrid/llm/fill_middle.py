@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from dropgrid.llm.common import texts
+from dropgrid.llm.common import few_rows, texts
 
 #: What is said of each document beside its id.
 COLUMNS = ["n", "form", "prefix_chars", "middle_chars", "output"]
@@ -101,13 +101,6 @@ class FillMiddle:
         return bytes(buffer)
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], most: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that a task holds few texts twice."""
-    for batch in batches:
-        for at in range(0, len(batch), most):
-            yield batch.slice(at, most)
-
-
 def fill_middle(docs: DataFrame, how: FillMiddle = FillMiddle()) -> DataFrame:
     """(doc_id, n, form, prefix_chars, middle_chars, output) of every row.
 

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropgrid.llm.common import texts
+from dropgrid.llm.common import free_kept, texts
 from dropgrid.llm.components import components
 from dropgrid.session import materialize
 
@@ -101,6 +101,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, registers) per row; equal sets have equal set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         hashes = WordHashes()
         for batch in batches:
             sets = [shingles(t.as_py(), hashes) for t in batch["text"]]

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropgrid.llm.common import kept, remainder, texts
+from dropgrid.llm.common import few_rows, kept, remainder, texts
 
 CONTEXT = 8
 #: Lengths of the contexts that are tried where the longest is unknown.
@@ -181,7 +181,7 @@ def score(docs: DataFrame, ratios: dict, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence, weights = model()
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(evidence, weights, batch))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -193,7 +193,7 @@ def without_toxic(docs: DataFrame, ratios: dict, weights: np.ndarray, limit: flo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence, weights = model()
-        for batch in batches:
+        for batch in few_rows(batches):
             yield batch.filter(pa.array(_scores(evidence, weights, batch) < limit))
 
     return docs.mapInArrow(run, docs.schema)

@@ -1,14 +1,17 @@
 """Texts put together from made-up fragments must be encoded as the tokenizer libraries encode them."""
 
+import gc
 import os
 import random
 import time
+import weakref
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from dropgrid.llm.common import free_kept, kept
 from dropgrid.llm.pieces import PieceCodec
 from dropgrid.llm.token_counts import PrefixCounter
 from dropgrid.llm.token_files import encoder
@@ -48,3 +51,14 @@ def test_piece_ids():
     model, codec = SentencePieceProcessor(model_file=PIECES), PieceCodec(PIECES)
     for text in mixtures():
         assert codec.encode(text).tolist() == model.encode(text)
+
+
+def test_a_worker_frees_its_codec_before_it_makes_what_comes_next():
+    codec = weakref.ref(kept(("codec",), lambda: PieceCodec(PIECES)))
+    assert kept(("codec",), lambda: None) is codec()
+    gc.disable()  # as while a broadcast value is read
+    try:
+        assert kept(("next",), lambda: codec() is None)
+    finally:
+        gc.enable()
+        free_kept()
