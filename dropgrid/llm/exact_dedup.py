@@ -62,6 +62,8 @@ def deduplicate(docs: DataFrame, table: str, buckets: int = 64) -> DataFrame:
     index = open_index(spark, table, buckets)
     found = digests(docs).groupBy("digest", "doc_id", "chars").agg(F.count("*").alias("copies"))
     new = _groups(found).join(index.select("digest"), "digest", "left_anti")
+    # Each bucket's rows in one task: otherwise every task writes a small file for every bucket.
+    new = new.repartition(F.pmod(F.hash("digest"), F.lit(buckets)))
     new.write.mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table)
     # The digest's text form as the key: both sides are then exchanged for this
     # join, so adaptive execution can split a text that has very many copies.

@@ -1,8 +1,10 @@
 """The checkpoint folder: taken from the session, never a local folder on a cluster."""
 
+import time
+
 import pytest
 
-from dropgrid.session import checkpoint_dir
+from dropgrid.session import checkpoint_dir, materialize
 
 
 class _Conf:
@@ -56,3 +58,17 @@ def test_local_session_without_setting_gets_a_folder():
     ctx = _Context("local[2]")
     path = checkpoint_dir(_Session(ctx))
     assert path and ctx.getCheckpointDir() == path
+
+
+def test_materialize_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count())
+    until = time.time() + 20
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert stored.count() == 7
